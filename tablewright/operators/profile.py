@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import is_missing, present, value_text
 from tablewright.operators.fit import APPROX_ACCURACY
+from tablewright.operators.moments import pairwise_moments
 from tablewright.schema import CATEGORICAL, NUMERICAL, data_fields, role_of, type_name
+from tablewright.session import spread
 
 QUARTILES = [0.25, 0.5, 0.75]
 # How many distinct values per column the column information lists.
@@ -52,27 +54,25 @@ def describe_numerical(df: DataFrame, key: str | None = None, column: str | None
         fields = [f for f in fields if f.name == column]
         if not fields:
             raise ValueError(f"column {column!r} is not a numerical column")
-    structs = []
-    for f in fields:
-        x = present(f.name, f.dataType).cast("double")
-        q = F.percentile_approx(x, QUARTILES, APPROX_ACCURACY) if approx else F.percentile(x, F.lit(QUARTILES))
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            q.alias("q"),
-            F.max(x).alias("max"),
-            F.lit(type_name(f.dataType)).alias("data_type"),
-        ))
     schema = ("column_name string, count bigint, mean double, std double, min double, "
               "p25 double, p50 double, p75 double, max double, data_type string")
-    if not structs:
+    if not fields:
         return df.sparkSession.createDataFrame([], schema)
-    wide = df.agg(F.array(*structs).alias("s"))
-    return wide.select(F.inline("s")).select(
-        "column_name", "count", "mean", "std", "min",
+    # Long form (column, value): a few aggregates over one group per column keep the
+    # aggregation inside generated code, where one wide aggregate of every column would not.
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), present(f.name, f.dataType).cast("double").alias("x"))
+        for f in fields
+    ])))
+    x = F.col("x")
+    q = F.percentile_approx(x, QUARTILES, APPROX_ACCURACY) if approx else F.percentile(x, F.lit(QUARTILES))
+    stats = values.groupBy("column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"))
+    types = df.sparkSession.createDataFrame(
+        [(f.name, i, type_name(f.dataType)) for i, f in enumerate(fields)], "column_name string, position int, data_type string")
+    return types.join(stats, "column_name", "left").orderBy("position").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
         "max", "data_type",
     )
@@ -239,34 +239,24 @@ def correlation_matrix(df: DataFrame, columns=None, key: str | None = None) -> D
     """Pearson r of every ordered pair of numerical columns, pairwise-complete, 2 dp.
 
     ``r = sxy / sqrt(sxx * syy)`` over the rows where both are present; NULL if
-    fewer than two such rows or a column is constant on them. All pairs are one
-    aggregation. Unselected numerical columns are listed with ``included`` false
-    and no pairs.
+    fewer than two such rows or a column is constant on them. The co-moments of
+    all pairs come from per-task matrix products (see ``moments``). Unselected
+    numerical columns are listed with ``included`` false and no pairs.
     """
     nums = [f for f in data_fields(df, key) if role_of(f.dataType) == NUMERICAL]
     chosen = [f for f in nums if columns is None or f.name in columns]
-    values = {f.name: present(f.name, f.dataType).cast("double") for f in chosen}
-    structs = []
-    for i, a in enumerate(chosen):
-        for b in chosen[i:]:
-            x, y = values[a.name], values[b.name]
-            structs.append(F.struct(
-                F.lit(a.name).alias("a"), F.lit(b.name).alias("b"),
-                F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
-                F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-            ))
     schema = "column_a string, column_b string, r double, included boolean"
-    if not structs:
+    if not chosen:
         return df.sparkSession.createDataFrame([], schema)
-    pairs = df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
-    r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-        F.bround(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))), 2),
-    )
-    upper = pairs.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), r.alias("r"))
-    lower = upper.where(F.col("column_a") != F.col("column_b")).select(
-        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "r")
-    result = upper.unionByName(lower).withColumn("included", F.lit(True))
+    values = spread(df.select(*[present(f.name, f.dataType).cast("double").alias(f.name) for f in chosen]))
+    moments = pairwise_moments(values)
+    names = F.array(*[F.lit(f.name) for f in chosen])
+    sxx, syy = F.col("sxx"), F.col("syy")
+    ok = (F.col("n") >= 2) & ~F.col("x_constant") & ~F.col("y_constant") & (sxx > 0) & (syy > 0)
+    r = F.when(ok, F.bround(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), F.sqrt(sxx * syy)))), 2))
+    result = moments.select(
+        F.element_at(names, F.col("a") + 1).alias("column_a"), F.element_at(names, F.col("b") + 1).alias("column_b"),
+        r.alias("r"), F.lit(True).alias("included"))
     left_out = [f.name for f in nums if f not in chosen]
     if left_out:
         result = result.unionByName(df.sparkSession.createDataFrame(
@@ -280,12 +270,6 @@ def distinct_count_approx(df: DataFrame, key: str | None = None, rsd: float = 0.
     schema = "column_name string, approx_distinct bigint, count bigint"
     if not fields:
         return df.sparkSession.createDataFrame([], schema)
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.approx_count_distinct(value_text(f.name, f.dataType), rsd).alias("approx_distinct"),
-            F.count(value_text(f.name, f.dataType)).alias("count"),
-        )
-        for f in fields
-    ]
-    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+    values = _unpivot_text(df, fields)
+    return values.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"), F.count("value").alias("count"))

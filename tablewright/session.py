@@ -42,3 +42,16 @@ def output_path(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_root(spark).rstrip("/") + "/outputs"
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one partition per core.
+
+    A small input (one Parquet row group, say) arrives as a single partition,
+    which would leave all but one core idle. Large inputs already have more
+    partitions than cores and pass through unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
