@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "tablewright" / "plans" / "sql"
+PACKAGE = Path(__file__).resolve().parent.parent / "tablewright"
+SQL_DIRS = [PACKAGE / "plans" / "sql", PACKAGE / "streaming" / "sql"]
 TABLES = ["specimens", "upload_files", "accounts", "dataset_catalog"]
 
 

@@ -3,16 +3,18 @@
 import pytest
 
 from tablewright.plans import catalog, datasets
-from tests.compare import SQL_DIR, assert_same, duckdb_result
+from tablewright.streaming import profiles
+from tests.compare import SQL_DIRS, assert_same, duckdb_result
 
-JOBS = {**{n: getattr(datasets, n) for n in dir(datasets)}, **{n: getattr(catalog, n) for n in dir(catalog)}}
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+JOBS = {n: getattr(m, n) for m in (datasets, catalog, profiles) for n in dir(m)}
+TWINS = {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
+NAMES = sorted(TWINS)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb(spark, data_root, name):
     data_dir = f"{data_root}/sf0.001"
     result = JOBS[name](spark, data_dir)
-    expected = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), data_dir)
+    expected = duckdb_result(TWINS[name].read_text(), data_dir)
     assert list(result.columns) == list(expected.columns)
     assert_same(result.collect(), expected, list(expected.columns))
