@@ -139,13 +139,23 @@ def encode_binary(df: DataFrame, column: str, key: str, name: str | None = None)
     )
 
 
+def count_categories(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the number of rows in the row's category, missing being one category.
+
+    The counts are a map-side combined aggregation joined back null-safe; a hot
+    category is counted before the shuffle, and a small count table is broadcast
+    by adaptive execution, so the rows themselves are not shuffled.
+    """
+    counts = df.groupBy(col(column).alias("__tw_value")).agg(F.count(F.lit(1)).alias(name))
+    return _attach(df, column, counts)
+
+
 def encode_frequency(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Add ``<name>_count``, the rows in the row's category, and ``<name>_share`` of all rows."""
     require_columns(df, [column])
     name = name or column
-    counts = df.groupBy(col(column).alias("__tw_value")).agg(F.count(F.lit(1)).alias(f"{name}_count"))
     total = df.count()
-    joined = _attach(df, column, counts)
+    joined = count_categories(df, column, f"{name}_count")
     return joined.withColumn(f"{name}_share", F.col(f"{name}_count") / F.lit(float(total)) if total else F.lit(None))
 
 

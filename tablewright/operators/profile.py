@@ -229,9 +229,9 @@ def distinct_values(df: DataFrame, key: str, limit: int = DISTINCT_LIMIT) -> Dat
     )
     w = Window.partitionBy("column_name").orderBy("first_row_index")
     return (
-        firsts.withColumn("ordinal", F.row_number().over(w) - 1)
-        .where(F.col("ordinal") < limit)
-        .select("column_name", F.col("ordinal").cast("int"), "value", "first_row_index")
+        firsts.withColumn("__tw_rank", F.row_number().over(w))
+        .where(F.col("__tw_rank") <= limit)
+        .select("column_name", (F.col("__tw_rank") - 1).cast("int").alias("ordinal"), "value", "first_row_index")
     )
 
 

@@ -537,13 +537,28 @@ def normalize(spark, data_dir):
 
 
 def prepare(df: DataFrame) -> DataFrame:
-    """Drop species Florix-nana, fill petal length with its median, scale it to 0..1, count sites."""
+    """Drop species Florix-nana, fill petal length with its median, scale it to 0..1, count sites.
+
+    One aggregation fits the median, the range and the number of gaps; the range of
+    the filled column follows from them (a fill can only widen it to the median),
+    so the chain reads the table once for the fit and once for the site counts.
+    """
     kept = filters.drop_rows_by_value(df.select(KEY, "species", "petal_length_cm", "site"),
                                       {"species": ["Florix-nana"]})
-    filled = impute.impute_median(kept, "petal_length_cm")
-    scaled = scale.normalize(filled, ["petal_length_cm"])
-    counted = encode.encode_frequency(scaled, "site")
-    return counted.select(KEY, F.col("petal_length_cm").alias("petal_length_scaled"), "site_count")
+    x = present("petal_length_cm", kept.schema["petal_length_cm"].dataType)
+    fit = kept.agg(F.percentile(x, F.lit(0.5)).alias("median"), F.min(x).alias("lo"), F.max(x).alias("hi"),
+                   F.count_if(x.isNull()).alias("gaps")).first()
+    median, lo, hi = fit["median"], fit["lo"], fit["hi"]
+    if fit["gaps"] and median is not None:
+        lo, hi = min(lo, median), max(hi, median)
+    filled = F.coalesce(x, F.lit(median).cast("double"))
+    if lo is None or lo == hi:
+        scaled = F.when(filled.isNotNull(), F.lit(0.0))
+    else:
+        scaled = (filled - F.lit(lo)) / F.lit(hi - lo)
+    counted = encode.count_categories(kept.select(KEY, "site", scaled.alias("petal_length_scaled")), "site",
+                                      "site_count")
+    return counted.select(KEY, "petal_length_scaled", "site_count")
 
 
 def prepare_for_model(spark, data_dir):

@@ -6,20 +6,27 @@ import math
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 PACKAGE = Path(__file__).resolve().parent.parent / "tablewright"
 SQL_DIRS = [PACKAGE / "plans" / "sql", PACKAGE / "streaming" / "sql"]
 TABLES = ["specimens", "upload_files", "accounts", "dataset_catalog"]
 
 
-def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+class DuckResult:
+    """DuckDB rows as plain Python values, with their column names."""
+
+    def __init__(self, columns, records):
+        self.columns = columns
+        self.records = records
+
+
+def duckdb_result(sql: str, data_dir: str) -> DuckResult:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    return pd.DataFrame(cur.fetchall(), columns=names)
+    return DuckResult(names, [dict(zip(names, row)) for row in cur.fetchall()])
 
 
 def _norm(v):
@@ -58,9 +65,9 @@ def _sort_key(row):
     return tuple((x is None, "" if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same(spark_rows, duck: pd.DataFrame, columns, rel=1e-9):
+def assert_same(spark_rows, duck: DuckResult, columns, rel=1e-9):
     left = sorted(rows_of([r.asDict() for r in spark_rows], columns), key=_sort_key)
-    right = sorted(rows_of(duck.to_dict("records"), columns), key=_sort_key)
+    right = sorted(rows_of(duck.records, columns), key=_sort_key)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     for a, b in zip(left, right):
         assert _close(a, b, rel), f"rows differ:\n spark  {a}\n duckdb {b}"

@@ -11,9 +11,10 @@ TWINS = {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 NAMES = sorted(TWINS)
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_duckdb(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
+def test_matches_duckdb(spark, data_root, name, tables):
+    data_dir = f"{data_root}/{tables}"
     result = JOBS[name](spark, data_dir)
     expected = duckdb_result(TWINS[name].read_text(), data_dir)
     assert list(result.columns) == list(expected.columns)
