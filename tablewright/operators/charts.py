@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present
+from tablewright.operators.moments import kernel_density
 from tablewright.operators.rows import with_position
 from tablewright.schema import col, field
 
@@ -70,8 +71,8 @@ def density(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFra
     """Gaussian kernel density at evenly spaced points over [min - range/2, max + range/2].
 
     Bandwidth by Scott's rule, ``s * n ** (-1/5)``. The values are first reduced to
-    value counts; each distinct value then adds its weighted kernel to every
-    grid point, and a map-side combined sum per point totals them.
+    value counts; each task then adds the weighted kernels of its distinct values
+    at every grid point with numpy, and a sum per point combines the tasks.
     """
     x = _x(df, column)
     n, s, lo, hi = df.agg(F.count(x), F.stddev_samp(x), F.min(x), F.max(x)).first()
@@ -84,13 +85,11 @@ def density(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFra
     step = 2 * span / (points - 1)
     h = s * n ** (-1 / 5)
     counts = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    per_point = counts.select("v", "w", grid).withColumn("x", F.lit(start) + F.col("point") * F.lit(step))
-    z = (F.col("x") - F.col("v")) / F.lit(h)
     norm = n * h * math.sqrt(2 * math.pi)
-    return per_point.groupBy("point", "x").agg(
-        (F.sum(F.col("w") * F.exp(-z * z / 2)) / F.lit(norm)).alias("density")
-    ).select(F.col("point").cast("int"), "x", "density")
+    sums = kernel_density(counts, start, step, points, h)
+    return sums.select(
+        F.col("point").cast("int"), (F.lit(start) + F.col("point") * F.lit(step)).alias("x"),
+        (F.col("total") / F.lit(norm)).alias("density"))
 
 
 def box_stats(df: DataFrame, column: str) -> DataFrame:

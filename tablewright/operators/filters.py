@@ -13,26 +13,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import is_missing, present
+from tablewright.functions.expressions import is_float, is_missing
 from tablewright.schema import col, data_fields, require_columns
 
 
-def _all(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
+def _not_nan(df: DataFrame, name: str) -> Column:
+    return ~F.isnan(col(name)) if is_float(df.schema[name].dataType) else F.lit(True)
+
+
 def _in_list(df: DataFrame, name: str, values) -> Column:
+    """True where the value is listed; NULL (so not kept by a filter) where it is missing.
+
+    Written on the bare column so that Parquet can skip row groups by it.
+    """
     values = list(values)
     listed = [v for v in values if v is not None]
-    c = present(name, df.schema[name].dataType)
+    c = col(name)
     cond = c.isin(listed) if listed else F.lit(False)
     if None in values:
         cond = cond | is_missing(name, df.schema[name].dataType)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_in(df: DataFrame, values: dict) -> DataFrame:
@@ -41,33 +45,38 @@ def filter_in(df: DataFrame, values: dict) -> DataFrame:
     An empty list keeps nothing; a missing value matches only a listed None.
     """
     require_columns(df, values)
-    return df.where(_all([_in_list(df, c, v) for c, v in values.items()]))
+    for c, v in values.items():
+        df = df.where(_in_list(df, c, v))
+    return df
 
 
 def filter_between(df: DataFrame, ranges: dict) -> DataFrame:
     """Keep rows with ``lo <= x <= hi`` in every column given; missing values fail."""
     require_columns(df, ranges)
-    conds = [
-        F.coalesce(present(c, df.schema[c].dataType).between(float(lo), float(hi)), F.lit(False))
-        for c, (lo, hi) in ranges.items()
-    ]
-    return df.where(_all(conds))
+    for c, (lo, hi) in ranges.items():
+        df = df.where((col(c) >= float(lo)) & (col(c) <= float(hi)) & _not_nan(df, c))
+    return df
 
 
 def drop_rows_by_value(df: DataFrame, values: dict) -> DataFrame:
     """Drop a row if any column given holds one of its listed values; gaps are kept."""
     require_columns(df, values)
-    return df.where(~_any([_in_list(df, c, v) for c, v in values.items()]))
+    for c, v in values.items():
+        v = list(v)
+        listed = [x for x in v if x is not None]
+        keep = col(c).isNull() | ~col(c).isin(listed) if listed else F.lit(True)
+        if None in v:
+            keep = keep & ~is_missing(c, df.schema[c].dataType)
+        df = df.where(keep)
+    return df
 
 
 def drop_rows_by_range(df: DataFrame, ranges: dict) -> DataFrame:
     """Keep only rows with ``x < lo or x > hi`` in every column given; gaps are dropped."""
     require_columns(df, ranges)
-    conds = []
     for c, (lo, hi) in ranges.items():
-        x = present(c, df.schema[c].dataType)
-        conds.append(F.coalesce((x < float(lo)) | (x > float(hi)), F.lit(False)))
-    return df.where(_all(conds))
+        df = df.where(((col(c) < float(lo)) | (col(c) > float(hi))) & _not_nan(df, c))
+    return df
 
 
 def drop_null_rows(df: DataFrame, column: str) -> DataFrame:

@@ -81,3 +81,34 @@ def pairwise_moments(values: DataFrame) -> DataFrame:
         (F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)).alias("syy"),
         (F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)).alias("sxy"),
     )
+
+
+DENSITY_SCHEMA = "point int, total double"
+
+
+def _kernel_sums(start: float, step: float, points: int, h: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grid = start + step * np.arange(points)
+        total = np.zeros(points)
+        for batch in batches:
+            v = batch["v"].to_numpy(dtype="float64")
+            w = batch["w"].to_numpy(dtype="float64")
+            # Blocks of values keep the (values x points) matrix small.
+            for i in range(0, len(v), 2048):
+                z = (grid[None, :] - v[i:i + 2048, None]) / h
+                total += (w[i:i + 2048, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+        yield pd.DataFrame({"point": np.arange(points, dtype="int32"), "total": total})
+    return run
+
+
+def kernel_density(counts: DataFrame, start: float, step: float, points: int, h: float) -> DataFrame:
+    """Unnormalized Gaussian kernel sums at ``start + i * step`` for i < points.
+
+    ``counts`` holds distinct values ``v`` with their counts ``w``. Each task adds
+    the kernels of its values at every grid point with numpy, then emits one row
+    per point; a grouped sum combines the tasks. Work is values x points flops,
+    with no row per (value, point) pair.
+    """
+    partial = counts.select(F.col("v").cast("double"), F.col("w").cast("double")).mapInPandas(
+        _kernel_sums(start, step, points, h), DENSITY_SCHEMA)
+    return partial.groupBy("point").agg(F.sum("total").alias("total"))

@@ -7,9 +7,10 @@ aggregations and joins over the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.rows import with_position
 from tablewright.plans import datasets
 from tablewright.session import output_path
 from tablewright.sources.sinks import load_table, save_table
@@ -93,9 +94,9 @@ def upsert_documents(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """
     max_id = catalog.agg(F.max("id")).first()[0] or 0
     keep = catalog.join(documents.select("dataset_file_name").distinct(), "dataset_file_name", "left_anti")
-    # Ids for the (few) new documents: numbered by name, in one small window.
-    numbered = documents.withColumn(
-        "id", F.lit(max_id) + F.row_number().over(Window.orderBy("dataset_file_name")))
+    # New documents are numbered by name after the largest id, without a one-task window.
+    numbered = with_position(documents, ["dataset_file_name"], "__tw_pos").withColumn(
+        "id", F.lit(max_id) + F.col("__tw_pos") + 1).drop("__tw_pos")
     cols = catalog.columns
     filled = numbered.select(*[
         (F.col(c) if c in numbered.columns else F.lit(None)).cast(catalog.schema[c].dataType).alias(c) for c in cols
