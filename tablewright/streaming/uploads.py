@@ -1,22 +1,26 @@
 """The upload job run continuously over upload requests read as a stream.
 
-Every micro-batch lands its requests in a landing table under a folder named
-by the batch id (replaced if the batch is replayed after a restart), then
-re-runs the upload job over all landed requests. Admission depends on the
-order of ``received_at``, so a late request can only be judged against every
-request seen so far; recomputing over the landing table gives the same result
-as the batch job whatever the arrival order. Tables of admitted uploads are
+Every micro-batch tokenizes the bodies of its own requests once and lands the
+requests (without bodies) and their cells under folders named by the batch id,
+replaced if the batch is replayed after a restart. It then re-runs admission
+over all landed requests: admission depends on the order of ``received_at``, so
+a late request can only be judged against every request seen so far, and
+recomputing over the landing tables gives the same result as the batch job
+whatever the arrival order. Only that admission (joins and small aggregations)
+is repeated per batch; no body is parsed twice. Tables of admitted uploads are
 written once and never replaced, so replays and restarts repeat no write.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.plans.uploads import ingest
 from tablewright.session import output_path
 from tablewright.sources.sinks import load_table, save_table
 from tablewright.sources.tables import read_table
+from tablewright.sources.upload_csv import distinct_requests, upload_cells
 from tablewright.streaming.profiles import table_stream
 
 
@@ -26,9 +30,15 @@ def ingest_stream(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
     landing = f"{out_root}/landing"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={epoch}")
-        landed = spark.read.parquet(landing).drop("batch")
-        result = ingest(spark, landed, accounts, catalog, out_root)
+        fresh = distinct_requests(batch)
+        fresh.drop("body").write.mode("overwrite").parquet(f"{landing}/requests/batch={epoch}")
+        upload_cells(fresh).write.mode("overwrite").parquet(f"{landing}/cells/batch={epoch}")
+        landed = spark.read.parquet(f"{landing}/requests")
+        # A request delivered in several batches counts once: keep its first batch.
+        first = landed.groupBy("upload_id").agg(F.min("batch").alias("batch"))
+        requests_ = landed.join(first, ["upload_id", "batch"]).drop("batch")
+        cells = spark.read.parquet(f"{landing}/cells").join(first, ["upload_id", "batch"]).drop("batch")
+        result = ingest(spark, requests_, accounts, catalog, out_root, cells=cells)
         save_table(result, f"{out_root}/result", mode="replace")
 
     writer = (requests.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")

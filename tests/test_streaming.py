@@ -1,4 +1,6 @@
-"""Streaming profiles survive a stop and a restart without double counting."""
+"""Streaming jobs survive stops and restarts without double counting."""
+
+import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
@@ -28,3 +30,28 @@ def test_missing_profile_matches_batch(spark, data_root):
     df = spark.read.parquet(f"{data_dir}/specimens.parquet")
     assert streamed["sepal_width_cm"]["n_missing"] == df.where("sepal_width_cm IS NULL OR isnan(sepal_width_cm)").count()
     assert all(r["n_rows"] == df.count() for r in streamed.values())
+
+
+def test_stream_ingest_equals_batch_after_restarts(spark, data_root, tmp_path):
+    from tablewright.plans import uploads
+    from tablewright.sources.tables import read_table
+    from tablewright.streaming.uploads import ingest_stream
+
+    data_dir = f"{data_root}/sf0.01"
+    files = read_table(spark, data_dir, "upload_files")
+    accounts = read_table(spark, data_dir, "accounts")
+    catalog = read_table(spark, data_dir, "dataset_catalog")
+    batch = uploads.ingest(spark, files, accounts, catalog, f"file://{tmp_path}/batch")
+    want = sorted(map(tuple, batch.collect()))
+
+    source = tmp_path / "arriving"
+    source.mkdir()
+    out = f"file://{tmp_path}/stream"
+    parts = files.randomSplit([1.0, 1.0, 1.0], seed=3)
+    # The last file repeats the first one's rows: repeated deliveries across batches.
+    for i, part in enumerate(parts + [parts[0]]):
+        pq.write_table(part.toArrow(), source / f"part{i}.parquet")
+        requests = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1).parquet(f"file://{source}")
+        ingest_stream(spark, requests, accounts, catalog, out)
+    got = sorted(map(tuple, load_table(spark, f"{out}/result").select(*batch.columns).collect()))
+    assert got == want
