@@ -104,6 +104,23 @@ def upsert_documents(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     return keep.select(*cols).unionByName(filled)
 
 
+def repair_roles(catalog: DataFrame) -> DataFrame:
+    """Rewrite stale role lists from each document's recorded column types.
+
+    Documents without recorded types are left as they are; ``repaired`` flags the
+    documents whose lists changed.
+    """
+    checked = role_check(catalog).select("id", "expected_numerical", "expected_categorical", "stale")
+    joined = catalog.join(checked, "id", "left")
+    fix = F.coalesce(F.col("stale"), F.lit(False))
+    return joined.select(
+        *[F.when(fix, F.col("expected_numerical")).otherwise(F.col(c)).alias(c) if c == "numerical_column_list"
+          else F.when(fix, F.col("expected_categorical")).otherwise(F.col(c)).alias(c) if c == "categorical_column_list"
+          else F.col(c) for c in catalog.columns],
+        fix.alias("repaired"),
+    )
+
+
 # Jobs ---------------------------------------------------------------------
 
 
@@ -132,3 +149,11 @@ def refresh_dataset_metadata(spark, data_dir, dataset_file_name: str = "specimen
     merged = upsert_documents(catalog, document.withColumn("dataset_file_name", F.lit(dataset_file_name)))
     save_table(merged, output_path(spark, "dataset_catalog"), mode="create")
     return document
+
+
+def catalog_repair_roles(spark, data_dir):
+    """The catalog with stale role lists rewritten from recorded types, saved as a new version."""
+    repaired = repair_roles(read_table(spark, data_dir, "dataset_catalog"))
+    target = output_path(spark, "dataset_catalog")
+    save_table(repaired.drop("repaired"), target, mode="create")
+    return repaired.select("id", "dataset_file_name", "numerical_column_list", "categorical_column_list", "repaired")
