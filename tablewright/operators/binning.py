@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import is_missing, present
 from tablewright.operators.fit import APPROX_ACCURACY
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.schema import NUMERICAL, col, field, role_of
 
 # Bin numbers compare an edge with x + ABS_TOL + REL_TOL * |x|, so values a rounding
@@ -80,8 +81,10 @@ def quantile_edges(df: DataFrame, column: str, n_bins: int, approx: bool = False
     """Quantiles at 0, 1/n, ..., 1 with close edges merged."""
     qs = [i / n_bins for i in range(n_bins + 1)]
     x = col(column).cast("double")
-    agg = F.percentile_approx(x, qs, APPROX_ACCURACY) if approx else F.percentile(x, F.lit(qs))
-    raw = df.agg(agg).first()[0]
+    if approx:
+        raw = df.agg(F.percentile_approx(x, qs, APPROX_ACCURACY)).first()[0]
+    else:
+        raw = exact_quantiles(df, {column: x}, qs)[column]
     kept = [raw[0]]
     for prev, e in zip(raw, raw[1:]):
         if e - prev > MIN_WIDTH:

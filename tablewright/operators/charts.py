@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present
 from tablewright.operators.moments import kernel_density
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.rows import with_position
 from tablewright.schema import col, field
 
@@ -95,7 +96,8 @@ def density(df: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataFra
 def box_stats(df: DataFrame, column: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outliers beyond."""
     x = _x(df, column)
-    n, q = df.agg(F.count(x), F.percentile(x, F.lit([0.25, 0.5, 0.75]))).first()
+    n = df.agg(F.count(x)).first()[0]
+    q = exact_quantiles(df, {column: x}, [0.25, 0.5, 0.75])[column]
     spark = df.sparkSession
     schema = ("n bigint, q1 double, median double, q3 double, iqr double, lower_whisker double, "
               "upper_whisker double, n_outliers bigint, outliers array<double>")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.expressions import present
+from tablewright.operators.quantiles import exact_quantiles
 
 # Relative-rank accuracy of the approximate quantiles: 1 / 10000 of the count.
 APPROX_ACCURACY = 10_000
@@ -23,7 +24,7 @@ def numeric_stats(df: DataFrame, fields, stats=("mean",), approx: bool = False)
     """Statistics of numerical columns in one aggregation: ``{column: {stat: value}}``.
 
     Stats: mean, median, std_samp, std_pop, min, max, count. Medians are exact
-    (``percentile``) unless ``approx`` asks for ``percentile_approx``.
+    (``quantiles.exact_quantiles``) unless ``approx`` asks for ``percentile_approx``.
     """
     fields = list(fields)
     if not fields:
@@ -35,7 +36,9 @@ def numeric_stats(df: DataFrame, fields, stats=("mean",), approx: bool = False)
             if s == "mean":
                 e = F.avg(x)
             elif s == "median":
-                e = F.percentile_approx(x, 0.5, APPROX_ACCURACY) if approx else F.percentile(x, F.lit(0.5))
+                if not approx:
+                    continue
+                e = F.percentile_approx(x, 0.5, APPROX_ACCURACY)
             elif s == "std_samp":
                 e = F.stddev_samp(x)
             elif s == "std_pop":
@@ -49,8 +52,14 @@ def numeric_stats(df: DataFrame, fields, stats=("mean",), approx: bool = False)
             else:
                 raise ValueError(f"unknown statistic {s!r}")
             exprs.append(e.alias(f"{s}_{i}"))
-    row = df.agg(*exprs).first()
-    return {f.name: {s: row[f"{s}_{i}"] for s in stats} for i, f in enumerate(fields)}
+    row = df.agg(*exprs).first() if exprs else None
+    out = {f.name: {s: row[f"{s}_{i}"] for s in stats if f"{s}_{i}" in row.asDict()} if row else {}
+           for i, f in enumerate(fields)}
+    if "median" in stats and not approx:
+        medians = exact_quantiles(df, {f.name: present(f.name, f.dataType) for f in fields}, [0.5])
+        for f in fields:
+            out[f.name]["median"] = medians[f.name][0]
+    return out
 
 
 def column_modes(df: DataFrame, fields) -> dict:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import is_missing, present, value_text
 from tablewright.operators.fit import APPROX_ACCURACY
 from tablewright.operators.moments import pairwise_moments
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.schema import CATEGORICAL, NUMERICAL, data_fields, role_of, type_name
 from tablewright.session import spread
 
@@ -46,8 +47,9 @@ def describe_numerical(df: DataFrame, key: str | None = None, column: str | None
                        approx: bool = False) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of numerical columns.
 
-    Quartiles are exact and linearly interpolated (``percentile``), or within
-    1/10000 of the count in rank with ``approx`` (``percentile_approx``).
+    Quartiles are exact and linearly interpolated (``quantiles.exact_quantiles``,
+    which scales to continuous columns), or within 1/10000 of the count in rank
+    with ``approx`` (``percentile_approx``).
     """
     fields = [f for f in data_fields(df, key) if role_of(f.dataType) == NUMERICAL]
     if column is not None:
@@ -65,12 +67,18 @@ def describe_numerical(df: DataFrame, key: str | None = None, column: str | None
         for f in fields
     ])))
     x = F.col("x")
-    q = F.percentile_approx(x, QUARTILES, APPROX_ACCURACY) if approx else F.percentile(x, F.lit(QUARTILES))
-    stats = values.groupBy("column_name").agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"))
+    aggs = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max")]
+    if approx:
+        aggs.append(F.percentile_approx(x, QUARTILES, APPROX_ACCURACY).alias("q"))
+    stats = values.groupBy("column_name").agg(*aggs)
+    quartiles = {} if approx else exact_quantiles(
+        df, {f.name: present(f.name, f.dataType) for f in fields}, QUARTILES)
     types = df.sparkSession.createDataFrame(
-        [(f.name, i, type_name(f.dataType)) for i, f in enumerate(fields)], "column_name string, position int, data_type string")
+        [(f.name, i, type_name(f.dataType), quartiles.get(f.name)) for i, f in enumerate(fields)],
+        "column_name string, position int, data_type string, exact array<double>")
+    if not approx:
+        stats = stats.join(types.select("column_name", F.col("exact").alias("q")), "column_name")
     return types.join(stats, "column_name", "left").orderBy("position").select(
         "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),

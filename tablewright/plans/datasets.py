@@ -16,6 +16,7 @@ from tablewright.functions.expressions import present, value_text
 from tablewright.operators import binning, charts, columns, encode, filters, impute, profile, rows, scale, transform
 from tablewright.operators.binning import Range
 from tablewright.operators.fit import numeric_stats
+from tablewright.operators.quantiles import exact_quantiles
 from tablewright.schema import CATEGORICAL, col, data_fields
 from tablewright.session import output_path
 from tablewright.sources.sinks import csv_lines, load_table, save_table, write_csv_lines
@@ -539,16 +540,16 @@ def normalize(spark, data_dir):
 def prepare(df: DataFrame) -> DataFrame:
     """Drop species Florix-nana, fill petal length with its median, scale it to 0..1, count sites.
 
-    One aggregation fits the median, the range and the number of gaps; the range of
-    the filled column follows from them (a fill can only widen it to the median),
-    so the chain reads the table once for the fit and once for the site counts.
+    The range of the filled column follows from the range, the number of gaps and
+    the median (a fill can only widen it to the median), so no pass over the
+    filled column is needed; the median itself is an exact distributed selection.
     """
     kept = filters.drop_rows_by_value(df.select(KEY, "species", "petal_length_cm", "site"),
                                       {"species": ["Florix-nana"]})
     x = present("petal_length_cm", kept.schema["petal_length_cm"].dataType)
-    fit = kept.agg(F.percentile(x, F.lit(0.5)).alias("median"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                   F.count_if(x.isNull()).alias("gaps")).first()
-    median, lo, hi = fit["median"], fit["lo"], fit["hi"]
+    fit = kept.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count_if(x.isNull()).alias("gaps")).first()
+    median = exact_quantiles(kept, {"petal_length_cm": x}, [0.5])["petal_length_cm"][0]
+    lo, hi = fit["lo"], fit["hi"]
     if fit["gaps"] and median is not None:
         lo, hi = min(lo, median), max(hi, median)
     filled = F.coalesce(x, F.lit(median).cast("double"))

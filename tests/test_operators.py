@@ -237,3 +237,26 @@ def test_degenerate_tables(spark):
     h = charts.histogram(one, "x").orderBy("bin").collect()
     assert len(h) == 10 and sum(r["count"] for r in h) == 1 and h[0]["lower"] == 2.5
     assert impute.impute_all(spark.createDataFrame([(0, None)], "id long, x double"), "mean", "id").first()["x"] is None
+
+
+def test_exact_quantiles_by_narrowing_match_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from tablewright.operators import quantiles
+
+    rng = np.random.default_rng(5)
+    heavy = np.concatenate([rng.lognormal(0, 3, 3000), np.full(500, 7.0), [1e9, -1e9]])
+    ties = np.repeat([1.0, 2.0, 3.0], 400)
+    rows = [(float(a), float(b) if i < len(ties) else None) for i, (a, b) in
+            enumerate(zip(heavy, np.resize(ties, len(heavy))))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 10)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
+    got = quantiles.exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, qs)
+    want_a = np.quantile(heavy, qs)
+    want_b = np.quantile(ties, qs)
+    assert np.allclose(got["a"], want_a, rtol=1e-12)
+    assert np.allclose(got["b"], want_b, rtol=1e-12)
+    empty = quantiles.exact_quantiles(df.where("a > 1e12"), {"a": F.col("a")}, [0.5])
+    assert empty == {"a": [None]}
