@@ -15,7 +15,7 @@ from tablewright.functions.expressions import is_missing, present, value_text
 from tablewright.operators.fit import APPROX_ACCURACY
 from tablewright.operators.moments import pairwise_moments
 from tablewright.operators.quantiles import exact_quantiles
-from tablewright.schema import CATEGORICAL, NUMERICAL, data_fields, role_of, type_name
+from tablewright.schema import CATEGORICAL, NUMERICAL, col, data_fields, role_of, type_name
 from tablewright.session import spread
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -62,7 +62,7 @@ def describe_numerical(df: DataFrame, key: str | None = None, column: str | None
         return df.sparkSession.createDataFrame([], schema)
     # Long form (column, value): a few aggregates over one group per column keep the
     # aggregation inside generated code, where one wide aggregate of every column would not.
-    values = df.select(F.inline(F.array(*[
+    values = spread(df.select(*[col(f.name) for f in fields])).select(F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), present(f.name, f.dataType).cast("double").alias("x"))
         for f in fields
     ])))

@@ -5,11 +5,16 @@ single buffer, which cannot hold a continuous column of a very large table. Here
 each wanted rank is found by repeated histogram passes instead: a pass counts
 the values of the current window in ``BUCKETS`` equal-width buckets (one
 aggregation, combined map-side), and the window shrinks to the bucket holding
-the rank. When a window holds at most ``FETCH_LIMIT`` values, or a single
-distinct value, the answer is read off directly. All ranks of all columns are
+the rank. When a window holds at most ``FETCH_LIMIT`` values its values are
+numbered in one task and the wanted ones read off; a window of a single distinct
+value needs no pass at all. All ranks of all columns are
 narrowed together, so a pass is one scan whatever their number; each pass
 shrinks a window's range by a factor of ``BUCKETS``.
 
+Columns with few distinct values (by a HyperLogLog estimate taken in the first
+pass) use Spark's ``percentile``, whose buffer is then bounded; only columns with
+more distinct values than ``DISTINCT_LIMIT`` are narrowed.
+
 Quantile q of n values is linearly interpolated between the values of rank
 floor(h) and ceil(h), with h = (n - 1) * q.
 """
@@ -18,11 +23,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import spread
+
 BUCKETS = 4096
-FETCH_LIMIT = 50_000
+FETCH_LIMIT = 1_000_000
+# Columns with at most this many distinct values use Spark's exact percentile.
+DISTINCT_LIMIT = 1_000_000
 MAX_PASSES = 64
 
 
@@ -74,16 +83,22 @@ def _inside(key):
 
 
 def _fetch(values: DataFrame, fetch: dict, found: dict) -> None:
-    """Read the few values of small windows and pick the ranks from them."""
+    """Pick the ranks of small windows by numbering their values in Spark.
+
+    A window holds at most ``FETCH_LIMIT`` values, so each window's sort fits one
+    task; only the wanted values come back to the driver.
+    """
     keys = list(fetch)
     tags = F.array(*[F.when(_inside(k), F.lit(i)) for i, k in enumerate(keys)])
-    rows = (values.select("x", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("w"))
-            .groupBy("w").agg(F.sort_array(F.collect_list("x")).alias("xs")).collect())
-    for row in rows:
+    tagged = values.select("x", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("w"))
+    numbered = tagged.withColumn("rn", F.row_number().over(Window.partitionBy("w").orderBy("x")) - 1)
+    wanted = [(i, r - key[3]) for i, key in enumerate(keys) for r in fetch[key]]
+    cond = F.lit(False)
+    for i, local in wanted:
+        cond = cond | ((F.col("w") == i) & (F.col("rn") == local))
+    for row in numbered.where(cond).select("w", "rn", "x").collect():
         key = keys[row["w"]]
-        name, _, _, below, _ = key
-        for r in fetch[key]:
-            found[(name, r)] = row["xs"][r - below]
+        found[(key[0], key[3] + row["rn"])] = row["x"]
 
 
 def _narrow(values: DataFrame, split: dict) -> dict:
@@ -122,20 +137,31 @@ def exact_quantiles(df: DataFrame, columns: dict, qs) -> dict:
     qs = list(qs)
     if not columns:
         return {}
-    values = df.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("name"), expr.cast("double").alias("x")) for name, expr in columns.items()
+    values = spread(df.select(*[expr.alias(str(i)) for i, expr in enumerate(columns.values())])).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(f"`{i}`").cast("double").alias("x"))
+        for i, name in enumerate(columns)
     ]))).where(F.col("x").isNotNull())
-    stats = values.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    starts = {r["name"]: (r["n"], r["lo"], r["hi"]) for r in stats.collect()}
+    stats = values.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+        F.approx_count_distinct("x", 0.05).alias("distinct")).collect()
+    starts = {r["name"]: (r["n"], r["lo"], r["hi"]) for r in stats}
+    # Few distinct values: Spark's percentile holds one count per distinct value, a bounded buffer.
+    few = [r["name"] for r in stats if r["n"] and r["distinct"] <= DISTINCT_LIMIT]
+    out = {}
+    if few:
+        exact = values.where(F.col("name").isin(few)).groupBy("name").agg(
+            F.percentile("x", F.lit(qs)).alias("q")).collect()
+        out.update({r["name"]: list(r["q"]) for r in exact})
     positions, ranks = {}, {}
     for name in columns:
         n = starts.get(name, (0, None, None))[0]
-        if n:
+        if n and name not in out:
             positions[name] = _positions(n, qs)
             ranks[name] = {r for lo, hi, _ in positions[name] for r in (lo, hi)}
     found = _ranks(values, starts, ranks)
-    out = {}
     for name in columns:
+        if name in out:
+            continue
         if name not in positions:
             out[name] = [None] * len(qs)
             continue

@@ -252,11 +252,14 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark, monkeypatch):
     df = spark.createDataFrame(rows, "a double, b double")
     monkeypatch.setattr(quantiles, "BUCKETS", 4)
     monkeypatch.setattr(quantiles, "FETCH_LIMIT", 10)
+    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 0)
     qs = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
     got = quantiles.exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, qs)
     want_a = np.quantile(heavy, qs)
     want_b = np.quantile(ties, qs)
     assert np.allclose(got["a"], want_a, rtol=1e-12)
     assert np.allclose(got["b"], want_b, rtol=1e-12)
+    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10**6)
+    assert np.allclose(quantiles.exact_quantiles(df, {"a": F.col("a")}, qs)["a"], want_a, rtol=1e-12)
     empty = quantiles.exact_quantiles(df.where("a > 1e12"), {"a": F.col("a")}, [0.5])
     assert empty == {"a": [None]}
