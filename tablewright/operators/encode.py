@@ -73,7 +73,13 @@ def encode_one_hot_wide(df: DataFrame, column: str, key: str, use_cat_name: bool
         raise ValueError(f"column {column!r} has {k} categories, more than {WIDE_LIMIT} columns")
     labels = {r["code"]: r["__tw_value"] for r in codes.collect()} if use_cat_name else {}
     coded = _attach(df, column, codes)
-    names = [f"{column}_{labels.get(i, 'nan') if use_cat_name else i}" for i in range(1, k + 1)]
+    def label(i):
+        if not use_cat_name:
+            return str(i)
+        value = labels.get(i)
+        return "nan" if value is None else str(value)
+
+    names = [f"{column}_{label(i)}" for i in range(1, k + 1)]
     clash = set(names) & (set(df.columns) - {column})
     if clash or len(set(n.lower() for n in names)) < len(names):
         raise ValueError(f"one-hot names collide: {sorted(clash) or names}")

@@ -157,3 +157,35 @@ def paginate(df: DataFrame, key: str, kept: DataFrame, page: int, page_size: int
         .withColumn("n_rows", F.lit(n_rows).cast("long"))
         .withColumn("n_pages", F.lit(page_count(n_rows, page_size)).cast("long"))
     )
+
+
+def query_table(df: DataFrame, key: str, values: dict | None = None, ranges: dict | None = None,
+                sort: dict | None = None, columns=None, start: int = 0, end: int | None = None) -> DataFrame:
+    """The table browser's composite query, in its fixed order.
+
+    Keep rows whose values are listed (``values``) and whose numbers lie in closed
+    ranges (``ranges``); sort on several keys, missing values last, ties by
+    ``key``; project onto ``columns`` (all if empty); take positions
+    ``[start, end)`` of that order; then the display preview of the slice: all of
+    it if at most 50 rows, else its first and last five. Each row carries
+    ``position``, its place in the sorted filtered order, and ``n_rows``, the
+    slice's row count.
+    """
+    from tablewright.operators import columns as projection
+    from tablewright.operators import filters
+
+    kept = filters.filter_between(filters.filter_in(df, values or {}), ranges or {})
+    order = []
+    for column, ascending in (sort or {}).items():
+        value = present(column, df.schema[column].dataType)
+        order.append(value.asc_nulls_last() if ascending else value.desc_nulls_last())
+    order.append(col(key).asc())
+    chosen = [c for c in (columns or []) if c != key]
+    projected = projection.select_columns(kept, chosen, keep=[key]) if chosen else kept
+    sliced = slice_rows(projected, order, start, end)
+    whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = sliced.withColumn("n_rows", F.count(F.lit(1)).over(whole).cast("long")).withColumn(
+        "__tw_rank", F.row_number().over(Window.orderBy("position")) - 1)
+    shown = (F.col("n_rows") <= PREVIEW_LIMIT) | (F.col("__tw_rank") < PREVIEW_EDGE) | (
+        F.col("__tw_rank") >= F.col("n_rows") - PREVIEW_EDGE)
+    return counted.where(shown).drop("__tw_rank")

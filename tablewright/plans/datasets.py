@@ -344,26 +344,12 @@ def paginate(spark, data_dir):
 
 def explore_table(spark, data_dir):
     """The table browser: filter, sort, project, slice [0, 200), then the preview."""
-    df = load(spark, data_dir)
-    kept = filters.filter_between(
-        filters.filter_in(df, {"species": ["Florix-alba", "Florix-lutea"]}), {"sepal_length_cm": (4.5, 6.5)})
-    order = [present("petal_length_cm", df.schema["petal_length_cm"].dataType).desc_nulls_last(), col(KEY).asc()]
-    projected = columns.select_columns(kept, [KEY, "species", "petal_length_cm", "sepal_length_cm"])
-    sliced = rows.slice_rows(projected, order, 0, 200)
-    return _preview_of_slice(sliced)
-
-
-def _preview_of_slice(sliced: DataFrame) -> DataFrame:
-    """The display preview of an already numbered slice of at most a few hundred rows."""
-    from pyspark.sql import Window
-
-    w = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n = F.count(F.lit(1)).over(w)
-    numbered = sliced.withColumn("n_rows", n.cast("long")).withColumn(
-        "__tw_rank", F.row_number().over(Window.orderBy("position")) - 1)
-    keep = (F.col("n_rows") <= 50) | (F.col("__tw_rank") < 5) | (F.col("__tw_rank") >= F.col("n_rows") - 5)
-    return numbered.where(keep).select(
-        "position", KEY, "species", "petal_length_cm", "sepal_length_cm", "n_rows")
+    shown = rows.query_table(
+        load(spark, data_dir), KEY,
+        values={"species": ["Florix-alba", "Florix-lutea"]}, ranges={"sepal_length_cm": (4.5, 6.5)},
+        sort={"petal_length_cm": False}, columns=["species", "petal_length_cm", "sepal_length_cm"],
+        start=0, end=200)
+    return shown.select("position", KEY, "species", "petal_length_cm", "sepal_length_cm", "n_rows")
 
 
 def search_values(spark, data_dir):

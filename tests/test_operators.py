@@ -263,3 +263,24 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark, monkeypatch):
     assert np.allclose(quantiles.exact_quantiles(df, {"a": F.col("a")}, qs)["a"], want_a, rtol=1e-12)
     empty = quantiles.exact_quantiles(df.where("a > 1e12"), {"a": F.col("a")}, [0.5])
     assert empty == {"a": [None]}
+
+
+def test_query_table_slices_after_sorting_and_previews(spark):
+    df = spark.createDataFrame([(i, "a" if i % 3 else "b", float(i % 7)) for i in range(120)],
+                               "id long, g string, v double")
+    out = rows.query_table(df, "id", values={"g": ["a"]}, ranges={"v": (1, 5)}, sort={"v": False},
+                           columns=["v"], start=3, end=70).orderBy("position").collect()
+    kept = sorted((r for r in df.collect() if r["g"] == "a" and 1 <= r["v"] <= 5), key=lambda r: (-r["v"], r["id"]))
+    window = kept[3:70]
+    want = window[:5] + window[-5:] if len(window) > 50 else window
+    assert [r["id"] for r in out] == [r["id"] for r in want]
+    assert all(r["n_rows"] == len(window) for r in out) and out[0]["position"] == 3
+    assert out[0].asDict().keys() == {"id", "v", "position", "n_rows"}
+
+
+def test_one_hot_wide_names(edge):
+    wide = encode.encode_one_hot_wide(edge, "cat", "id", use_cat_name=True)
+    assert wide.columns == ["id", "cat_b", "cat_a", "cat_c", "cat_nan", "x", "y", "k"]
+    numbered = encode.encode_one_hot_wide(edge, "cat", "id")
+    assert numbered.columns[1:5] == ["cat_1", "cat_2", "cat_3", "cat_4"]
+    assert all(sum(r[c] for c in numbered.columns[1:5]) == 1 for r in numbered.collect())
