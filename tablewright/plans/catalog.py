@@ -121,6 +121,27 @@ def repair_roles(catalog: DataFrame) -> DataFrame:
     )
 
 
+def shape_check(catalog: DataFrame) -> DataFrame:
+    """Documents whose recorded shape disagrees with itself.
+
+    ``n_values`` should be ``n_rows * n_columns``, and ``column_list`` and
+    ``column_datatypes`` should each hold ``n_columns`` entries. A NULL part makes
+    the check unknown (NULL) rather than a disagreement.
+    """
+    values_ok = F.col("n_values") == F.col("n_rows") * F.col("n_columns")
+    list_ok = F.size("column_list") == F.col("n_columns")
+    types_ok = F.size("column_datatypes") == F.col("n_columns")
+    checked = catalog.select(
+        "id", "dataset_file_name", "n_rows", "n_columns", "n_values",
+        F.when(F.col("n_values").isNotNull() & F.col("n_rows").isNotNull() & F.col("n_columns").isNotNull(),
+               values_ok).alias("values_match"),
+        F.when(F.col("column_list").isNotNull() & F.col("n_columns").isNotNull(), list_ok).alias("columns_match"),
+        F.when(F.col("column_datatypes").isNotNull() & F.col("n_columns").isNotNull(), types_ok)
+        .alias("types_match"),
+    )
+    return checked.where(~F.col("values_match") | ~F.col("columns_match") | ~F.col("types_match"))
+
+
 # Jobs ---------------------------------------------------------------------
 
 
@@ -157,3 +178,8 @@ def catalog_repair_roles(spark, data_dir):
     target = output_path(spark, "dataset_catalog")
     save_table(repaired.drop("repaired"), target, mode="create")
     return repaired.select("id", "dataset_file_name", "numerical_column_list", "categorical_column_list", "repaired")
+
+
+def catalog_shape_check(spark, data_dir):
+    """Catalog documents whose value count or column lists disagree with their shape."""
+    return shape_check(read_table(spark, data_dir, "dataset_catalog"))

@@ -2,11 +2,11 @@
 
 import pytest
 
-from tablewright.plans import catalog, datasets
+from tablewright.plans import accounts, catalog, datasets
 from tablewright.streaming import profiles
 from tests.compare import SQL_DIRS, assert_same, duckdb_result
 
-JOBS = {n: getattr(m, n) for m in (datasets, catalog, profiles) for n in dir(m)}
+JOBS = {n: getattr(m, n) for m in (datasets, catalog, accounts, profiles) for n in dir(m)}
 TWINS = {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 NAMES = sorted(TWINS)
 
