@@ -4,10 +4,11 @@ Spark tables have no row order, so every operator here takes an explicit order:
 a list of sort expressions whose last member is a unique key, which makes the
 order total and the results repeatable.
 
-``with_position`` numbers rows 0..n-1 without a single-task window: a global
-range-partitioned sort, a per-partition sequence number, a reliable checkpoint so
-that the partitioning is fixed, and one offset per partition (a table with one
-row per sort partition, which is small by construction).
+``with_position`` numbers rows 0..n-1 without a single-task window over a large
+input: a global range-partitioned sort, a per-partition sequence number, a
+reliable checkpoint so that the partitioning is fixed, and one offset per
+partition (a table with one row per sort partition, small by construction).
+Inputs counted at no more than ``SMALL_LIMIT`` rows take one window instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ PREVIEW_LIMIT = 50
 PREVIEW_EDGE = 5
 # Slices that end within this many rows use a top-k plan; deeper ones number all rows.
 TOP_K_LIMIT = 100_000
+# Inputs up to this many rows are numbered in a single task.
+SMALL_LIMIT = 100_000
 
 
 def _order(order_by) -> list[Column]:
@@ -34,8 +37,16 @@ def _order(order_by) -> list[Column]:
     return [col(o) if isinstance(o, str) else o for o in order_by]
 
 
-def with_position(df: DataFrame, order_by, name: str = "position") -> DataFrame:
-    """Add the dense 0-based position of each row in the given total order."""
+def with_position(df: DataFrame, order_by, name: str = "position", small_limit: int = SMALL_LIMIT) -> DataFrame:
+    """Add the dense 0-based position of each row in the given total order.
+
+    Inputs of at most ``small_limit`` rows (vocabularies, value counts) are
+    numbered by one window in one task, a size checked by counting first; larger
+    inputs use the distributed sort with per-partition offsets.
+    """
+    if small_limit and df.count() <= small_limit:
+        window = Window.orderBy(*_order(order_by))
+        return df.withColumn(name, (F.row_number().over(window) - 1).cast("long"))
     part, seq, offset, size = "__tw_part", "__tw_seq", "__tw_offset", "__tw_size"
     tagged = (
         df.orderBy(*_order(order_by))

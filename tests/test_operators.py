@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.operators import binning, charts, columns, encode, filters, impute, profile, rows, scale, transform
@@ -54,13 +56,27 @@ def test_slice_and_drop_by_position(edge):
         rows.drop_rows_by_position(edge, "id", 3, 7)
 
 
-def test_with_position_is_dense_on_many_partitions(spark):
+@pytest.mark.parametrize("small_limit", [0, 10**6])
+def test_with_position_is_dense_on_many_partitions(spark, small_limit):
     df = spark.range(0, 5000, 3).repartition(13).withColumnRenamed("id", "key")
-    out = rows.with_position(df, ["key"]).collect()
+    out = rows.with_position(df, ["key"], small_limit=small_limit).collect()
     assert sorted(r["position"] for r in out) == list(range(len(out)))
     assert all(r["position"] == r["key"] // 3 for r in out)
 
 
+@settings(max_examples=8, deadline=None)
+@given(keys=st.lists(st.integers(-10**6, 10**6), min_size=1, max_size=300, unique=True),
+       parts=st.integers(1, 9), ties=st.integers(1, 5))
+def test_positions_do_not_depend_on_partitioning(spark, keys, parts, ties):
+    data = [(k, k % ties) for k in keys]
+    df = spark.createDataFrame(data, "key long, g long").repartition(parts)
+    order = [F.col("g").desc(), F.col("key")]
+    want = {k: i for i, (k, _) in enumerate(sorted(data, key=lambda r: (-r[1], r[0])))}
+    for limit in (0, 10**6):
+        got = {r["key"]: r["position"] for r in rows.with_position(df, order, small_limit=limit).collect()}
+        assert got == want
+
+
 def test_preview_rows_boundaries(spark):
     for n, expected in ((50, 50), (51, 10)):
         df = spark.range(n).withColumnRenamed("id", "key")
