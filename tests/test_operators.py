@@ -300,3 +300,20 @@ def test_one_hot_wide_names(edge):
     numbered = encode.encode_one_hot_wide(edge, "cat", "id")
     assert numbered.columns[1:5] == ["cat_1", "cat_2", "cat_3", "cat_4"]
     assert all(sum(r[c] for c in numbered.columns[1:5]) == 1 for r in numbered.collect())
+
+
+@settings(max_examples=5, deadline=None)
+@given(keys=st.lists(st.integers(0, 10**4), min_size=1, max_size=60, unique=True), modulus=st.integers(1, 4),
+       page_size=st.integers(1, 7))
+def test_pages_tile_the_filtered_table(spark, keys, modulus, page_size):
+    df = spark.createDataFrame([(k,) for k in keys], "key long")
+    kept = df.where(F.col("key") % modulus == 0)
+    expected = sorted(k for k in keys if k % modulus == 0)
+    n_pages = rows.page_count(len(expected), page_size)
+    seen = []
+    for page in range(n_pages):
+        got = rows.paginate(df, "key", kept, page, page_size=page_size).orderBy("key").collect()
+        assert all(r["n_rows"] == len(expected) and r["n_pages"] == n_pages for r in got)
+        assert all(r["index"] == sorted(keys).index(r["key"]) for r in got)
+        seen += [r["key"] for r in got]
+    assert seen == expected
