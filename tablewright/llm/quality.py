@@ -93,7 +93,9 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return out.select(*kept, *MEASURES, failed.alias("failed_rules"))
+    # Through a generator, a filter on the ledger stays one: merged into the steps above, it would repeat them many times over.
+    judged = F.explode(F.array(F.struct(*MEASURES, failed.alias("failed_rules")))).alias("_judged")
+    return out.select(*kept, judged).select(*kept, "_judged.*")
 
 
 def _neighbours(column: str, step: int, combine: Callable[[Column, Column], Column]) -> Column:
