@@ -40,8 +40,9 @@ from tablewright.session import reliable_checkpoint
 FREQUENT_SHINGLES = 1 << 17
 FREQUENT_IN_CHUNK = 16
 #: Shingles of a family that one task searches.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 250_000
 _POSTINGS = "part int, tokens binary, members binary, counts binary, doc_id long, size long, print binary"
+_REPLIES = "part int, tokens binary, members binary, counts binary, weights binary, doc_id long, size long, print binary"
 _SHARED = "doc_id long, size long, print binary, tokens binary, weights binary"
 
 
@@ -61,17 +62,12 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80, text
     frequent = _frequent_shingles(source, width)
     parts = partition_count(docs)
     lists = source.mapInArrow(_deal(width, parts, *frequent), _POSTINGS).repartitionById(parts, F.col("part"))
-    shared = lists.mapInArrow(_report_shared, _SHARED).groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("print").alias("print"),
-        F.collect_list("tokens").alias("tokens"), F.collect_list("weights").alias("weights"))
-    least = F.ceil(F.col("size") * threshold / 100)
-    shared_bytes = F.aggregate("tokens", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t))
-    shared = reliable_checkpoint(shared.select(
-        "doc_id", "size", "print", *(F.when(shared_bytes >= 8 * least, F.col(c)).alias(c) for c in ("tokens", "weights"))))
+    replies = lists.mapInArrow(_report_shared(parts), _REPLIES).repartitionById(parts, F.col("part"))
+    shared = reliable_checkpoint(replies.mapInArrow(_collect_shared(threshold), _SHARED))
 
     # Equal sets are one member from here on, named by their smallest document.
     sets = shared.where("size > 0").groupBy("size", "print").agg(F.min("doc_id").alias("first_id"))
-    members = shared.where("tokens is not null and size > 0").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    members = shared.where("tokens is not null").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     links = _links(members, threshold)
     found = connected_components(links)
     labelled = sets.join(found, sets.first_id == found.node, "left").select(
@@ -128,7 +124,7 @@ def _deal(width: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
             card_tokens = binary_column(tokens[known], bounds)
             card_weights = binary_column(weight[at[known]] if known.any() else weight[:0], bounds)
             prints = [np.array([s.sum(), mix(s).sum()], np.uint64).tobytes() for s in sets]
-            yield _batch(part=(ids % parts).astype(np.int32), tokens=card_tokens, counts=card_weights, doc_id=ids, size=sizes, print=prints)
+            yield _batch(part=_home(ids, parts), tokens=card_tokens, counts=card_weights, doc_id=ids, size=sizes, print=prints)
 
             tokens, owner = tokens[~known], owner[~known]
             part = partition_of(tokens, parts)
@@ -146,44 +142,86 @@ def _deal(width: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
     return deal
 
 
-def _batch(**columns) -> pa.RecordBatch:
-    """A batch of the dealt rows, null where nothing is given."""
+def _home(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The partition where what is found about a document meets."""
+    return partition_of(mix(ids.astype(np.uint64)), parts).astype(np.int32)
+
+
+def _batch(weighed: bool = False, **columns) -> pa.RecordBatch:
+    """A batch of the dealt rows or, with weights, of the replies; null where nothing is given."""
     schema = pa.schema([("part", pa.int32()), ("tokens", pa.binary()), ("members", pa.binary()), ("counts", pa.binary()),
-                        ("doc_id", pa.int64()), ("size", pa.int64()), ("print", pa.binary())])
+                        *[("weights", pa.binary())] * weighed, ("doc_id", pa.int64()), ("size", pa.int64()), ("print", pa.binary())])
     n = len(columns["part"])
     return pa.record_batch([pa.nulls(n, f.type) if f.name not in columns else
                             columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-def _report_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell each document which of its shingles lie in lists of two or more documents, and the lists' lengths."""
-    names = ["doc_id", "size", "print", "tokens", "weights"]
-    tokens, members = [], []
-    for batch in batches:
-        cards = batch.filter(batch.column("doc_id").is_valid())
-        if len(cards):
-            yield pa.record_batch([cards.column(c) for c in ("doc_id", "size", "print", "tokens", "counts")], names=names)
-        lists = batch.filter(batch.column("doc_id").is_null())
-        for part, packed, ids, counts in zip(*(lists.column(c).to_pylist() for c in ("part", "tokens", "members", "counts"))):
-            tokens.append(widen(packed, 6) | np.uint64(part << 48))
-            members.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)))
-    if not tokens:
-        return
-    token, member = np.concatenate(tokens), np.concatenate(members)
-    tokens.clear(), members.clear()
-    order = np.argsort(token)
-    cuts = group_bounds(token[order])
-    length = np.repeat(np.diff(cuts), np.diff(cuts))
-    order, length = order[length > 1], length[length > 1].astype(np.uint32)
-    token, member = token[order], member[order]
-    order = np.argsort(member, kind="stable")
-    token, member, length = token[order], member[order], length[order]
-    cuts = group_bounds(member)
-    for at in range(0, len(cuts) - 1, 50_000):
-        some = cuts[at : at + 50_001]
-        n, span = len(some) - 1, slice(some[0], some[-1])
-        yield pa.record_batch([pa.array(member[some[:-1]]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
-                               binary_column(token[span], some - some[0]), binary_column(length[span], some - some[0])], names=names)
+def _report_shared(parts: int):
+    """Tell documents which of their shingles lie in lists of two or more, and the lists' lengths; pass on their cards."""
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, members = [], []
+        for batch in batches:
+            cards = batch.filter(batch.column("doc_id").is_valid())
+            if len(cards):
+                yield _batch(True, part=_home(cards.column("doc_id").to_numpy(), parts), weights=cards.column("counts"),
+                             **{c: cards.column(c) for c in ("tokens", "doc_id", "size", "print")})
+            lists = batch.filter(batch.column("doc_id").is_null())
+            for part, packed, ids, counts in zip(*(lists.column(c).to_pylist() for c in ("part", "tokens", "members", "counts"))):
+                tokens.append(widen(packed, 6) | np.uint64(part << 48))
+                members.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)))
+        if not tokens:
+            return
+        token, member = np.concatenate(tokens), np.concatenate(members)
+        tokens.clear(), members.clear()
+        order = np.argsort(token)
+        cuts = group_bounds(token[order])
+        length = np.repeat(np.diff(cuts), np.diff(cuts))
+        order, length = order[length > 1], length[length > 1].astype(np.uint32)
+        token, member, home = token[order], member[order], _home(member[order], parts)
+        order = np.lexsort((member, home))
+        token, member, home, length = token[order], member[order], home[order], length[order]
+        cuts = group_bounds(home)
+        rows = []
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            runs = group_bounds(member[a:b])
+            rows.append((token[a:b].tobytes(), member[a:b][runs[:-1]].tobytes(), np.diff(runs).astype(np.uint32).tobytes(), length[a:b].tobytes()))
+        if rows:
+            yield _batch(True, part=home[cuts[:-1]], **dict(zip(("tokens", "members", "counts", "weights"), map(list, zip(*rows)))))
+
+    return report
+
+
+def _collect_shared(threshold: int):
+    """A row per document; those with enough shared shingles to have a partner keep them, with their weights."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cards: dict[int, tuple] = {}
+        tokens, members, weights = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for batch in batches:
+            for packed, ids, counts, weight, doc_id, size, mark in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                if doc_id is None:
+                    tokens.append(np.frombuffer(packed, np.uint64))
+                    members.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)))
+                    weights.append(np.frombuffer(weight, np.uint32))
+                else:
+                    cards[doc_id] = max(cards.get(doc_id, (-1,)), (size, mark, packed, weight))
+        member = np.concatenate(members)
+        order = np.argsort(member, kind="stable")
+        member, token, weight = member[order], np.concatenate(tokens)[order], np.concatenate(weights)[order]
+        ids = np.array(sorted(cards), np.int64)
+        starts, ends = np.searchsorted(member, ids), np.searchsorted(member, ids, side="right")
+        rows = []
+        for doc_id, a, b in zip(ids.tolist(), starts.tolist(), ends.tolist()):
+            size, mark, packed, known = cards[doc_id]
+            enough = size > 0 and 100 * (b - a + len(packed) // 8) >= threshold * size
+            rows.append((doc_id, size, mark, *((packed + token[a:b].tobytes(), known + weight[a:b].tobytes()) if enough else (None, None))))
+        for at in range(0, len(rows), 10_000):
+            columns = zip(*rows[at : at + 10_000])
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "size", "print", "tokens", "weights"])
+
+    return collect
 
 
 def _links(members: DataFrame, threshold: int) -> DataFrame:
@@ -193,7 +231,7 @@ def _links(members: DataFrame, threshold: int) -> DataFrame:
         for batch in batches:
             ids, keys = [], []
             for doc_id, size, tokens, weights in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "size", "tokens", "weights"))):
-                token, weight = np.frombuffer(b"".join(tokens), np.uint64), np.frombuffer(b"".join(weights), np.uint32)
+                token, weight = np.frombuffer(tokens, np.uint64), np.frombuffer(weights, np.uint32)
                 key = token[np.lexsort((token, weight))[: len(token) - math.ceil(size * threshold / 100) + 1]]
                 ids.append(np.full(len(key), doc_id))
                 keys.append(key.view(np.int64))
@@ -229,7 +267,7 @@ def _search(grouped: DataFrame, threshold: int) -> DataFrame:
 def _search_block(threshold: int):
     def search(block: pa.Table) -> pa.Table:
         ids, sizes, labels, asks, listed = (block.column(c).to_pylist() for c in ("doc_id", "size", "label", "asks", "listed"))
-        sets = [np.frombuffer(b"".join(t), np.uint64).tolist() for t in block.column("tokens").to_pylist()]
+        sets = [np.frombuffer(t, np.uint64).tolist() for t in block.column("tokens").to_pylist()]
         lists: dict[int, list[int]] = {}
         for i, tokens in enumerate(sets):
             if listed[i]:
