@@ -51,8 +51,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     parts = partition_count(docs)
     blocks = source.mapInArrow(_deal(width, parts), "part int, stretches binary, hashes binary, copies binary")
-    copies = (blocks.repartitionById(parts, F.col("part")).mapInArrow(_match_block, "copied_id long, copies binary")
-              .groupBy("copied_id").agg(F.collect_list("copies").alias("copies")))
+    copies = (blocks.repartitionById(parts, F.col("part")).mapInArrow(_match_block(parts), "part int, copies binary")
+              .repartitionById(parts, F.col("part")).mapInArrow(_gather, "copied_id long, copies binary"))
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
              T.StructField("kept_text", T.StringType()), T.StructField("factors", _FACTOR)]
     docs = docs.drop(*(f.name for f in added))
@@ -126,43 +126,59 @@ def _copies(doc: np.ndarray, start: np.ndarray, source: np.ndarray, source_start
     return out
 
 
-def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the windows of a block that an earlier one repeats, and pass on the copies found before."""
-    stretches, hashes, found = [], [], []
-    for batch in batches:
-        for packed, h, copies in zip(*(batch.column(c).to_pylist() for c in ("stretches", "hashes", "copies"))):
-            n = len(packed) // STRETCH.itemsize
-            stretch, at = np.zeros(n, STRETCH), 0
-            for name in STRETCH.names:
-                kind = STRETCH[name]
-                stretch[name] = np.frombuffer(packed, kind, n, at)
-                at += n * kind.itemsize
-            stretches.append(stretch)
-            hashes.append(widen(h, 6))
-            found.append(np.frombuffer(copies, COPY))
-    if not stretches:
-        return
-    stretch, window = np.concatenate(stretches), np.concatenate(hashes)
-    stretches.clear(), hashes.clear()
-    begins = np.cumsum(stretch["windows"], dtype=np.int64) - stretch["windows"]
-    order = np.lexsort((stretch["start"], stretch["doc"]))
-    stretch, begins = stretch[order], begins[order]
-    length = stretch["windows"].astype(np.int64)
-    inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    key = mix(np.repeat(mix(stretch["phrase"]), length) + window[np.repeat(begins, length) + inner])
-    doc, start = np.repeat(stretch["doc"], length), np.repeat(stretch["start"], length) + inner.astype(np.int32)
-    order = np.argsort(key, kind="stable")
-    cuts = group_bounds(key[order])
-    first = np.empty_like(order)
-    first[order] = np.repeat(order[cuts[:-1]], np.diff(cuts))
-    later = (doc[first] != doc) | (start[first] != start)
-    found.append(_copies(doc[later], start[later], doc[first[later]], start[first[later]]))
-    copies = np.concatenate(found)
-    copies = copies[np.argsort(copies["doc"], kind="stable")]
-    cuts = group_bounds(copies["doc"])
-    for at in range(0, len(cuts) - 1, 50_000):
-        some = cuts[at : at + 50_001]
-        yield pa.record_batch({"copied_id": copies["doc"][some[:-1]], "copies": binary_column(copies[some[0] : some[-1]], some - some[0])})
+def _match_block(parts: int):
+    """Find the windows of a block that an earlier one repeats; send these copies, and those found before, to their documents."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches, hashes, found = [], [], []
+        for batch in batches:
+            for packed, h, copies in zip(*(batch.column(c).to_pylist() for c in ("stretches", "hashes", "copies"))):
+                n = len(packed) // STRETCH.itemsize
+                stretch, at = np.zeros(n, STRETCH), 0
+                for name in STRETCH.names:
+                    kind = STRETCH[name]
+                    stretch[name] = np.frombuffer(packed, kind, n, at)
+                    at += n * kind.itemsize
+                stretches.append(stretch)
+                hashes.append(widen(h, 6))
+                found.append(np.frombuffer(copies, COPY))
+        if not stretches:
+            return
+        stretch, window = np.concatenate(stretches), np.concatenate(hashes)
+        stretches.clear(), hashes.clear()
+        begins = np.cumsum(stretch["windows"], dtype=np.int64) - stretch["windows"]
+        order = np.lexsort((stretch["start"], stretch["doc"]))
+        stretch, begins = stretch[order], begins[order]
+        length = stretch["windows"].astype(np.int64)
+        inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        key = mix(np.repeat(mix(stretch["phrase"]), length) + window[np.repeat(begins, length) + inner])
+        doc, start = np.repeat(stretch["doc"], length), np.repeat(stretch["start"], length) + inner.astype(np.int32)
+        order = np.argsort(key, kind="stable")
+        cuts = group_bounds(key[order])
+        first = np.empty_like(order)
+        first[order] = np.repeat(order[cuts[:-1]], np.diff(cuts))
+        later = (doc[first] != doc) | (start[first] != start)
+        found.append(_copies(doc[later], start[later], doc[first[later]], start[first[later]]))
+        copies = np.concatenate(found)
+        home = partition_of(mix(copies["doc"].astype(np.uint64)), parts)
+        order = np.argsort(home, kind="stable")
+        cuts = group_bounds(home[order])
+        if len(order):
+            yield pa.record_batch({"part": home[order[cuts[:-1]]].astype(np.int32), "copies": binary_column(copies[order], cuts)})
+
+    return match
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per copying document, with all its copies."""
+    found = [np.frombuffer(c, COPY) for batch in batches for c in batch.column("copies").to_pylist()]
+    if found:
+        copies = np.concatenate(found)
+        copies = copies[np.argsort(copies["doc"], kind="stable")]
+        cuts = group_bounds(copies["doc"])
+        for at in range(0, len(cuts) - 1, 10_000):
+            some = cuts[at : at + 10_001]
+            yield pa.record_batch({"copied_id": copies["doc"][some[:-1]], "copies": binary_column(copies[some[0] : some[-1]], some - some[0])})
 
 
 def _cut(width: int, text: str, keep_layout: bool):
@@ -177,7 +193,7 @@ def _cut(width: int, text: str, keep_layout: bool):
                     words = body.split()
                     total, parsed = len(words), []
                     if packed:
-                        parsed, covered = _factors(np.frombuffer(b"".join(packed), COPY), width, total)
+                        parsed, covered = _factors(np.frombuffer(packed, COPY), width, total)
                         if keep_layout:
                             column = find_words(pa.array([body.decode()]))
                             starts = np.append(column.starts, len(body)).tolist()
