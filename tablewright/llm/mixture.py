@@ -39,10 +39,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     narrow = reliable_checkpoint(docs.select(F.col(source).alias("of"), size.alias("size"), draw.alias("draw")))
     totals = _targets(narrow.groupBy("of").agg(F.sum("size").alias("source_size")), weights, most)
     cuts = reliable_checkpoint(_cuts(narrow, reliable_checkpoint(totals)))
-    if cuts.count() <= BROADCAST_SOURCES:
-        cuts = F.broadcast(cuts)
-    joined = docs.withColumns({"size": size, "_draw": draw}).join(cuts, F.col(source).eqNullSafe(F.col("of")), "left")
-    copies = F.col("whole") + F.when(F.col("_draw") <= F.col("cut"), 1).otherwise(0)
+    few = cuts.count() <= BROADCAST_SOURCES
+    cuts = cuts.withColumnsRenamed({"of": "_of", "whole": "_whole", "cut": "_cut"})
+    cuts = F.broadcast(cuts) if few else cuts
+    joined = docs.withColumns({"size": size, "_draw": draw}).join(cuts, F.col(source).eqNullSafe(F.col("_of")), "left")
+    copies = F.col("_whole") + F.when(F.col("_draw") <= F.col("_cut"), 1).otherwise(0)
     return joined.withColumn("copies", copies.cast("int")).select(
         *docs.columns, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 

@@ -52,11 +52,11 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
     parts = partition_count(docs)
     blocks = source.mapInArrow(_deal(width, parts), "part int, stretches binary, hashes binary, copies binary")
     copies = (blocks.repartitionById(parts, F.col("part")).mapInArrow(_match_block(parts), "part int, copies binary")
-              .repartitionById(parts, F.col("part")).mapInArrow(_gather, "copied_id long, copies binary"))
+              .repartitionById(parts, F.col("part")).mapInArrow(_gather, "_copied_id long, _copies binary"))
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
              T.StructField("kept_text", T.StringType()), T.StructField("factors", _FACTOR)]
     docs = docs.drop(*(f.name for f in added))
-    joined = docs.join(copies, docs[doc_id].cast("long") == copies.copied_id, "left").drop("copied_id")
+    joined = docs.join(copies, docs[doc_id].cast("long") == copies._copied_id, "left").drop("_copied_id")
     return joined.mapInArrow(_cut(width, text, keep_layout), T.StructType(docs.schema.fields + added))
 
 
@@ -178,7 +178,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = group_bounds(copies["doc"])
         for at in range(0, len(cuts) - 1, 10_000):
             some = cuts[at : at + 10_001]
-            yield pa.record_batch({"copied_id": copies["doc"][some[:-1]], "copies": binary_column(copies[some[0] : some[-1]], some - some[0])})
+            yield pa.record_batch({"_copied_id": copies["doc"][some[:-1]], "_copies": binary_column(copies[some[0] : some[-1]], some - some[0])})
 
 
 def _cut(width: int, text: str, keep_layout: bool):
@@ -188,7 +188,7 @@ def _cut(width: int, text: str, keep_layout: bool):
         for whole in batches:
             for batch in chunks(iter([whole]), text, 16 << 20):
                 n_words, n_removed, kept, factors = [], [], [], []
-                for body, packed in zip(batch.column(text).to_pylist(), batch.column("copies").to_pylist()):
+                for body, packed in zip(batch.column(text).to_pylist(), batch.column("_copies").to_pylist()):
                     body = (body or "").encode()
                     words = body.split()
                     total, parsed = len(words), []
@@ -206,7 +206,7 @@ def _cut(width: int, text: str, keep_layout: bool):
                     factors.append(parsed)
                 added = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()),
                          pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("source_id", pa.int64()), ("source_start", pa.int32())])))]
-                columns = [c for c in batch.schema.names if c != "copies"]
+                columns = [c for c in batch.schema.names if c != "_copies"]
                 yield pa.record_batch([*(batch.column(c) for c in columns), *added], names=[*columns, "n_words", "n_removed", "kept_text", "factors"])
 
     return cut
