@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from tablewright.schema import col
 
 # A number as typed text: optional sign, digits and/or a fraction, optional exponent.
-number_pattern = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+number_pattern = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits only.
-integer_pattern = r"^[+-]?[0-9]+$"
+integer_pattern = r"^[+-]?[0-9]+\z"
 
 
 def is_float(dtype: T.DataType) -> bool:
@@ -45,14 +45,21 @@ def double_text(c: Column) -> Column:
     scientific notation are written out in plain decimals; infinities are
     ``inf`` and ``-inf``; NaN and NULL give NULL.
     """
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     text = c.cast("string")
+    # -d.ddE-n in parts: the digits, and how many of them stand before the point.
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)\z", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0\z", ""))
+    before = F.coalesce(part(4).try_cast("int"), F.lit(0)) + 1
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(1 - before, F.lit(0))), digits)
+    before = F.greatest(before, F.lit(1))
+    fraction = F.substr(digits, before + 1)
+    plain = F.concat(part(1), F.rpad(F.substr(digits, F.lit(1), before), before, F.lit("0")), F.lit("."),
+                     F.when(fraction == "", F.lit("0")).otherwise(fraction))
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
-        .when(text.contains("E") & plain.isNotNull(), plain)
+        .when(text.contains("E"), plain)
         .otherwise(text)
     )
 

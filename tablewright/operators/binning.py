@@ -71,8 +71,10 @@ def uniform_edges(lo: float, hi: float, n_bins: int) -> list[float]:
 
 
 def bin_uniform(df: DataFrame, column: str, n_bins: int) -> DataFrame:
-    """Equal-width bins between min and max; the maximum lands in the last bin."""
+    """Equal-width bins between min and max; the maximum lands in the last bin, a constant column in the first."""
     s = _check(df, column, n_bins)
+    if s["min"] == s["max"]:
+        return _move_to_end(df, column, _bin_of(col(column).cast("double"), [float("inf")]))
     edges = uniform_edges(s["min"], s["max"], n_bins)
     return _move_to_end(df, column, _bin_of(col(column).cast("double"), edges[1:-1]))
 
@@ -139,6 +141,8 @@ def kmeans_centres(df: DataFrame, column: str, n_bins: int, stats: dict) -> list
 def bin_kmeans(df: DataFrame, column: str, n_bins: int) -> DataFrame:
     """Bins whose edges lie halfway between sorted one-dimensional k-means centres."""
     s = _check(df, column, n_bins)
+    if s["min"] == s["max"]:
+        return _move_to_end(df, column, _bin_of(col(column).cast("double"), [float("inf")]))
     centres = kmeans_centres(df, column, n_bins, s)
     inner = [(a + b) / 2 for a, b in zip(centres, centres[1:])]
     return _move_to_end(df, column, _bin_of(col(column).cast("double"), inner))
@@ -205,7 +209,7 @@ def bin_one_hot(df: DataFrame, column: str, key: str, strategy: str, n_bins: int
     binned = binner(df.select(col(key), col(column)), column, n_bins)
     count = n_bins
     if strategy == "quantile":
-        count = len(quantile_edges(df, column, n_bins)) - 1
+        count = max(1, len(quantile_edges(df, column, n_bins)) - 1)
     return binned.select(col(key), col(column).alias("__tw_bin"), F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
                          .alias("__tw_i")).select(
         col(key),

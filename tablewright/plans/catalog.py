@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.rows import with_position
 from tablewright.plans import datasets
-from tablewright.session import output_path
+from tablewright.session import output_path, reliable_checkpoint
 from tablewright.sources.sinks import load_table, save_table
 from tablewright.sources.tables import read_table
 
@@ -90,7 +90,8 @@ def usage(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
 def upsert_documents(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """Replace catalog documents by name with ``documents``; other documents stay.
 
-    New documents take fresh ids above the catalog's largest id.
+    New documents take fresh ids above the catalog's largest id. Fields that they lack,
+    such as the owner and the dates, are taken from the document they replace.
     """
     max_id = catalog.agg(F.max("id")).first()[0] or 0
     keep = catalog.join(documents.select("dataset_file_name").distinct(), "dataset_file_name", "left_anti")
@@ -98,8 +99,10 @@ def upsert_documents(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     numbered = with_position(documents, ["dataset_file_name"], "__tw_pos").withColumn(
         "id", F.lit(max_id) + F.col("__tw_pos") + 1).drop("__tw_pos")
     cols = catalog.columns
-    filled = numbered.select(*[
-        (F.col(c) if c in numbered.columns else F.lit(None)).cast(catalog.schema[c].dataType).alias(c) for c in cols
+    lacking = [c for c in cols if c not in numbered.columns]
+    replaced = catalog.groupBy("dataset_file_name").agg(F.max_by(F.struct(*cols), "id").alias("__tw_old"))
+    filled = numbered.join(replaced, "dataset_file_name", "left").select(*[
+        (F.col(f"__tw_old.{c}") if c in lacking else F.col(c)).cast(catalog.schema[c].dataType).alias(c) for c in cols
     ])
     return keep.select(*cols).unionByName(filled)
 
@@ -152,10 +155,10 @@ def catalog_role_check(spark, data_dir):
 
 def catalog_dedupe(spark, data_dir):
     """The catalog reduced to one document per dataset name, saved as a new version."""
-    deduped = dedupe(read_table(spark, data_dir, "dataset_catalog"))
+    deduped = reliable_checkpoint(dedupe(read_table(spark, data_dir, "dataset_catalog")))
     target = output_path(spark, "dataset_catalog")
-    save_table(deduped, target, mode="create")
-    return load_table(spark, target).select("id", "dataset_file_name", "user_id", "last_modified", "n_merged")
+    save_table(deduped.drop("n_merged"), target, mode="create")
+    return deduped.select("id", "dataset_file_name", "user_id", "last_modified", "n_merged")
 
 
 def user_dataset_usage(spark, data_dir):

@@ -561,20 +561,13 @@ def feature_matrix(spark, data_dir):
     medians = numeric_stats(base, [base.schema[m] for m in MEASUREMENTS], ("median",))
     filled = impute.fill(base, {m: medians[m]["median"] for m in MEASUREMENTS}, widen=True)
     scaled = scale.standardize(filled, MEASUREMENTS)
-    # The species vocabulary names output features, so it is collected and capped.
-    species = [r[0] for r in base.select("species").distinct().limit(encode.WIDE_LIMIT + 1).collect()]
-    if len(species) > encode.WIDE_LIMIT:
-        raise ValueError(f"species has more than {encode.WIDE_LIMIT} values")
+    # Every row is returned once for each species, so the names travel with the plan.
+    species = [r[0] for r in base.select("species").distinct().collect()]
     numeric = [F.struct(F.lit(m).alias("feature"), col(m).alias("value")) for m in MEASUREMENTS]
-    indicators = [
-        F.struct(
-            F.lit("Species_" + ("nan" if v is None else v)).alias("feature"),
-            (F.col("species").isNull() if v is None else F.coalesce(F.col("species") == F.lit(v), F.lit(False)))
-            .cast("double").alias("value"),
-        )
-        for v in species
-    ]
-    return scaled.select(KEY, F.inline(F.array(*numeric, *indicators)))
+    indicators = F.transform(F.array(*[F.lit(v).cast("string") for v in species]).cast("array<string>"), lambda v: F.struct(
+        F.concat(F.lit("Species_"), F.coalesce(v, F.lit("nan"))).alias("feature"),
+        F.col("species").eqNullSafe(v).cast("double").alias("value")))
+    return scaled.select(KEY, F.inline(F.concat(F.array(*numeric), indicators)))
 
 
 def save_dataset(spark, data_dir):

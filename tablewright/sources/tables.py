@@ -42,6 +42,10 @@ def read_csv(spark: SparkSession, path: str, order_key: str | None = "row_index"
     """
     raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     names = raw.columns
+    # Read once more with one column too many: only a row with surplus fields fills it.
+    wider = spark.read.schema(", ".join(f"c{i} string" for i in range(len(names) + 1))).csv(path, header=True, escape='"', multiLine=True)
+    if wider.where(f"c{len(names)} is not null").take(1):
+        raise ValueError(f"{path} has rows with more fields than its header")
     if order_key:
         raw = raw.withColumn(order_key, F.monotonically_increasing_id())
     flags = []
