@@ -16,7 +16,7 @@ from tablewright.functions.expressions import present
 from tablewright.operators.moments import kernel_density
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.operators.rows import with_position
-from tablewright.schema import col, field
+from tablewright.schema import NUMERICAL, col, field, fields_with_role
 
 HISTOGRAM_BINS = 10
 DENSITY_POINTS = 1000
@@ -125,6 +125,28 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def outlier_rows(df: DataFrame, key: str) -> DataFrame:
+    """Values beyond the box-plot bounds of their numerical column, as rows.
+
+    Returns ``key``, ``column_name``, ``value`` and ``side`` (``low`` or ``high``).
+    The bounds lie 1.5 interquartile ranges outside the quartiles; a value on one, up
+    to rounding error, is no outlier. One scan finds the bounds, one more the rows.
+    """
+    columns = {f.name: _x(df, f.name) for f in fields_with_role(df, NUMERICAL, key)}
+    beyond = []
+    for name, found in (exact_quantiles(df, columns, [0.25, 0.75]) if columns else {}).items():
+        if not found or found[0] is None:
+            continue
+        q1, q3 = found
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        x, slack = columns[name], 1e-9 * max(1.0, abs(low), abs(high))
+        side = F.when(x < F.lit(low - slack), F.lit("low")).when(x > F.lit(high + slack), F.lit("high"))
+        beyond.append(F.when(side.isNotNull(), F.struct(F.lit(name).alias("column_name"), x.alias("value"), side.alias("side"))))
+    if not beyond:
+        return df.select(col(key), F.lit("").alias("column_name"), F.lit(0.0).alias("value"), F.lit("").alias("side")).limit(0)
+    return df.select(col(key), F.inline(F.filter(F.array(*beyond), lambda v: v.isNotNull())))
+
+
 def index_series(df: DataFrame, column: str, key: str) -> DataFrame:
     """One column against row position (line, area and bar charts)."""
     numbered = with_position(df.select(col(key), _x(df, column).alias("value")), [col(key)])

@@ -23,6 +23,14 @@ def _replace(df: DataFrame, column: str, expr) -> DataFrame:
     return df.select(*[expr.alias(c) if c == column else col(c) for c in df.columns])
 
 
+def find_replace_columns(df: DataFrame, pairs: dict) -> DataFrame:
+    """Replace whole cell values in several columns; ``pairs`` maps a column to its pairs."""
+    require_columns(df, list(pairs))
+    for column, own in pairs.items():
+        df = find_replace(df, column, own)
+    return df
+
+
 def find_replace(df: DataFrame, column: str, pairs) -> DataFrame:
     """Replace whole cell values; all pairs apply at once and never cascade."""
     require_columns(df, [column])

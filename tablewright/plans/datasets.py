@@ -73,6 +73,11 @@ def box_stats(spark, data_dir):
     return charts.box_stats(load(spark, data_dir), "petal_length_cm")
 
 
+def outlier_rows(spark, data_dir):
+    """Box-plot outliers of every numerical column, to inspect and correct them."""
+    return charts.outlier_rows(load(spark, data_dir), KEY)
+
+
 def index_series(spark, data_dir):
     """Line chart of sepal length against row position."""
     return charts.index_series(load(spark, data_dir), "sepal_length_cm", KEY)
@@ -239,6 +244,11 @@ def describe_numerical(spark, data_dir):
     return profile.describe_numerical(load(spark, data_dir), KEY)
 
 
+def describe_column(spark, data_dir):
+    """Summary statistics of sepal width alone."""
+    return profile.describe_numerical(load(spark, data_dir), KEY, column="sepal_width_cm")
+
+
 def describe_numerical_approx(spark, data_dir):
     """Summary statistics of every numerical column, approximate quartiles."""
     return profile.describe_numerical(load(spark, data_dir), KEY, approx=True).drop("data_type")
@@ -438,6 +448,17 @@ def find_replace(spark, data_dir):
     return df.select(KEY, "species")
 
 
+def find_replace_columns(spark, data_dir):
+    """Correct species, grades, two sites that were mixed up, and a petal length."""
+    df = transform.find_replace_columns(load(spark, data_dir), {
+        "species": [("florix-alba", "Florix-alba"), ("FLORIX-RUBRA", "Florix-rubra"), ("Florix-Rubra", "Florix-rubra")],
+        "grade": [("High", "high"), ("MEDIUM", "medium")],
+        "site": [("S-0001", "S-0002"), ("S-0002", "S-0001")],
+        "petal_length_cm": [(450.0, 4.5)],
+    })
+    return df.select(KEY, "species", "grade", "site", "petal_length_cm")
+
+
 def cast_columns(spark, data_dir):
     """Petal length to int, stem count to double, strictly."""
     df = transform.cast_columns(load(spark, data_dir), {"petal_length_cm": "int32", "stem_count": "float64"})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import double_text
-from tablewright.operators import binning, transform
+from tablewright.operators import binning, charts, transform
 from tablewright.plans.catalog import upsert_documents
 from tablewright.sources.tables import read_csv
 from tablewright.sources.upload_csv import header_names, split_records
@@ -52,3 +52,14 @@ def test_refreshed_document_keeps_its_owner(spark):
     catalog = spark.createDataFrame([(1, "d_1", "o@example.com", 5)], "id long, dataset_file_name string, user_email string, n_rows long")
     new = spark.createDataFrame([("d_1", 7)], "dataset_file_name string, n_rows long")
     assert [tuple(r) for r in upsert_documents(catalog, new).collect()] == [(2, "d_1", "o@example.com", 7)]
+
+
+def test_outliers_as_rows(spark):
+    df = spark.createDataFrame([(i, float(i % 5), 1) for i in range(20)] + [(20, 99.0, 1), (21, None, 1), (22, -50.0, 1)], "k long, x double, c long")
+    assert {tuple(r) for r in charts.outlier_rows(df, "k").collect()} == {(20, "x", 99.0, "high"), (22, "x", -50.0, "low")}
+
+
+def test_replacements_in_several_columns_do_not_cascade(spark):
+    df = spark.createDataFrame([("p", 450.0), ("q", 1.0)], "s string, x double")
+    got = transform.find_replace_columns(df, {"s": [("p", "q"), ("q", "p")], "x": [(450.0, 4.5)]}).collect()
+    assert [tuple(r) for r in got] == [("q", 4.5), ("p", 1.0)]
