@@ -1,19 +1,13 @@
-"""Exact quantiles at any scale, by histogram narrowing.
+"""Exact quantiles at any scale, by narrowing brackets of ranks.
 
 Spark's exact ``percentile`` keeps one count per distinct value of a column in a
 single buffer, which cannot hold a continuous column of a very large table. Here
-each wanted rank is found by repeated histogram passes instead: a pass counts
-the values of the current window in ``BUCKETS`` equal-width buckets (one
-aggregation, combined map-side), and the window shrinks to the bucket holding
-the rank. When a window holds at most ``FETCH_LIMIT`` values its values are
-numbered in one task and the wanted ones read off; a window of a single distinct
-value needs no pass at all. All ranks of all columns are
-narrowed together, so a pass is one scan whatever their number; each pass
-shrinks a window's range by a factor of ``BUCKETS``.
-
-Columns with few distinct values (by a HyperLogLog estimate taken in the first
-pass) use Spark's ``percentile``, whose buffer is then bounded; only columns with
-more distinct values than ``DISTINCT_LIMIT`` are narrowed.
+``percentile_approx`` proposes values just below and above each wanted rank, and one
+aggregation counts the rows at and between these values. A wanted rank is then
+either one of the proposed values or lies in a gap between two of them, which holds
+a few ten-thousandths of the rows; larger gaps are narrowed again. Gaps shrink by
+rank, so heavy tails, infinities and values that fill half a column do no harm. All
+ranks of all columns are narrowed together.
 
 Quantile q of n values is linearly interpolated between the values of rank
 floor(h) and ceil(h), with h = (n - 1) * q.
@@ -23,108 +17,71 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.session import spread
 
-BUCKETS = 4096
-FETCH_LIMIT = 1_000_000
-# Columns with at most this many distinct values use Spark's exact percentile.
-DISTINCT_LIMIT = 1_000_000
-MAX_PASSES = 64
+#: Accuracy of the proposed values: ranks are off by at most 1 / ACCURACY of the rows.
+ACCURACY = 10_000
+#: Gaps of at most this many values are read off.
+FETCH_LIMIT = 10_000
 
 
-def _positions(n: int, qs) -> list[tuple[int, int, float]]:
-    """Lower rank, upper rank and weight of the upper one, per quantile."""
-    out = []
-    for q in qs:
-        h = (n - 1) * q
-        lo = math.floor(h)
-        out.append((lo, min(math.ceil(h), n - 1), h - lo))
-    return out
+def _propose(values: DataFrame, shares) -> dict:
+    """Per name, its row count and values just below and above the given shares of its rows."""
+    margin = 1.5 / ACCURACY
+    around = sorted({min(max(s + d, 0.0), 1.0) for s in shares for d in (-margin, margin)})
+    found = values.groupBy("name").agg(
+        F.count("x").alias("n"), F.percentile_approx("x", F.lit(around), ACCURACY).alias("edges")).collect()
+    return {r["name"]: (r["n"], sorted(set(r["edges"]))) for r in found}
 
 
-def _ranks(values: DataFrame, starts: dict, ranks: dict) -> dict:
-    """Value of each wanted rank. ``values`` has (name, x), x never NULL.
-
-    ``starts`` maps name to (count, min, max); ``ranks`` maps name to 0-based ranks.
-    """
+def _read_off(values: DataFrame, gaps: dict) -> dict:
+    """The value at each wanted rank of gaps that hold few values."""
     found = {}
-    # Active windows: (name, lo, hi, below, population) -> ranks still sought in it.
-    windows = {}
-    for name, wanted in ranks.items():
-        n, lo, hi = starts[name]
-        if n:
-            windows.setdefault((name, lo, hi, 0, n), set()).update(wanted)
-    for _ in range(MAX_PASSES):
-        if not windows:
-            break
-        fetch, split = {}, {}
-        for key, wanted in windows.items():
-            name, lo, hi, below, population = key
-            if lo == hi:
-                found.update({(name, r): lo for r in wanted})
-            elif population <= FETCH_LIMIT:
-                fetch[key] = wanted
-            else:
-                split[key] = wanted
-        windows = {}
-        if fetch:
-            _fetch(values, fetch, found)
-        if split:
-            windows = _narrow(values, split)
+    counts = values.where(F.col("name").isin(list(gaps))).groupBy("name", "x").count().collect()
+    below = dict.fromkeys(gaps, 0)
+    for name, x, count in sorted(counts):
+        found.update({(name, r): x for r in gaps[name] if below[name] <= r < below[name] + count})
+        below[name] += count
     return found
 
 
-def _inside(key):
-    name, lo, hi, _, _ = key
-    return (F.col("name") == F.lit(name)) & (F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))
-
-
-def _fetch(values: DataFrame, fetch: dict, found: dict) -> None:
-    """Pick the ranks of small windows by numbering their values in Spark.
+def _values_at(values: DataFrame, edges: dict, ranks: dict) -> dict:
+    """The value at each wanted 0-based rank, as ``{(name, rank): value}``.
 
-    A window holds at most ``FETCH_LIMIT`` values, so each window's sort fits one
-    task; only the wanted values come back to the driver.
+    ``values`` has (name, x); ``edges`` maps a name to values that divide its own, and
+    ``ranks`` to the ranks sought. Place 2i is the gap before edge i, place 2i + 1 the edge.
     """
-    keys = list(fetch)
-    tags = F.array(*[F.when(_inside(k), F.lit(i)) for i, k in enumerate(keys)])
-    tagged = values.select("x", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("w"))
-    numbered = tagged.withColumn("rn", F.row_number().over(Window.partitionBy("w").orderBy("x")) - 1)
-    wanted = [(i, r - key[3]) for i, key in enumerate(keys) for r in fetch[key]]
-    cond = F.lit(False)
-    for i, local in wanted:
-        cond = cond | ((F.col("w") == i) & (F.col("rn") == local))
-    for row in numbered.where(cond).select("w", "rn", "x").collect():
-        key = keys[row["w"]]
-        found[(key[0], key[3] + row["rn"])] = row["x"]
-
-
-def _narrow(values: DataFrame, split: dict) -> dict:
-    """One histogram pass over every window; returns the narrowed windows."""
-    keys = list(split)
-    tags = []
-    for i, key in enumerate(keys):
-        _, lo, hi, _, _ = key
-        bucket = F.least(F.lit(BUCKETS - 1), F.floor((F.col("x") - F.lit(lo)) / F.lit(hi - lo) * BUCKETS))
-        tags.append(F.when(_inside(key), F.struct(F.lit(i).alias("w"), bucket.cast("int").alias("b"))))
-    hist = (values.select("x", F.inline(F.filter(F.array(*tags), lambda t: t.isNotNull())))
-            .groupBy("w", "b").agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .collect())
-    by_window = {}
-    for row in hist:
-        by_window.setdefault(row["w"], []).append(row)
-    narrowed = {}
-    for i, key in enumerate(keys):
-        name, _, _, below, _ = key
-        cumulative = below
-        for row in sorted(by_window.get(i, []), key=lambda r: r["b"]):
-            inside = [r for r in split[key] if cumulative <= r < cumulative + row["c"]]
-            if inside:
-                narrowed.setdefault((name, row["lo"], row["hi"], cumulative, row["c"]), set()).update(inside)
-            cumulative += row["c"]
-    return narrowed
+    if not ranks:
+        return {}
+    known = F.create_map(*[c for name in ranks for c in (F.lit(name), F.lit(edges[name]).cast("array<double>"))])
+    own = F.element_at(known, F.col("name"))
+    place = F.size(F.filter(own, lambda e: e < F.col("x"))) + F.size(F.filter(own, lambda e: e <= F.col("x")))
+    placed = values.where(F.col("name").isin(list(ranks))).select("name", "x", place.alias("place"))
+    below = dict.fromkeys(ranks, 0)
+    found, sought, sizes = {}, {}, {}
+    for name, at, count in sorted(placed.groupBy("name", "place").count().collect()):
+        inside = [r for r in ranks[name] if below[name] <= r < below[name] + count]
+        if at % 2:
+            found.update({(name, r): edges[name][at // 2] for r in inside})
+        elif inside:
+            gap = f"{name}/{at}"
+            sizes[gap] = count
+            sought[gap] = {r - below[name]: (name, r) for r in inside}
+        below[name] += count
+    if sought:
+        gaps = placed.select(F.concat_ws("/", "name", "place").alias("name"), "x").where(F.col("name").isin(list(sought)))
+        small = {g: set(s) for g, s in sought.items() if sizes[g] <= FETCH_LIMIT}
+        large = {g: set(s) for g, s in sought.items() if g not in small}
+        inner = _read_off(gaps, small) if small else {}
+        if large:
+            shares = {r / (sizes[g] - 1) for g in large for r in large[g]}
+            proposed = _propose(gaps.where(F.col("name").isin(list(large))), shares)
+            inner |= _values_at(gaps, {g: proposed[g][1] for g in large}, large)
+        found.update({sought[g][r]: x for (g, r), x in inner.items()})
+    return found
 
 
 def exact_quantiles(df: DataFrame, columns: dict, qs) -> dict:
@@ -137,37 +94,18 @@ def exact_quantiles(df: DataFrame, columns: dict, qs) -> dict:
     qs = list(qs)
     if not columns:
         return {}
-    values = spread(df.select(*[expr.alias(str(i)) for i, expr in enumerate(columns.values())])).select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.col(f"`{i}`").cast("double").alias("x"))
-        for i, name in enumerate(columns)
+    numbers = spread(df.select(*[expr.cast("double").alias(str(i)) for i, expr in enumerate(columns.values())]))
+    values = numbers.select(F.inline(F.array(*[
+        F.struct(F.lit(str(i)).alias("name"), F.col(str(i)).alias("x")) for i in range(len(columns))
     ]))).where(F.col("x").isNotNull())
-    stats = values.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-        F.approx_count_distinct("x", 0.05).alias("distinct")).collect()
-    starts = {r["name"]: (r["n"], r["lo"], r["hi"]) for r in stats}
-    # Few distinct values: Spark's percentile holds one count per distinct value, a bounded buffer.
-    few = [r["name"] for r in stats if r["n"] and r["distinct"] <= DISTINCT_LIMIT]
-    out = {}
-    if few:
-        exact = values.where(F.col("name").isin(few)).groupBy("name").agg(
-            F.percentile("x", F.lit(qs)).alias("q")).collect()
-        out.update({r["name"]: list(r["q"]) for r in exact})
-    positions, ranks = {}, {}
-    for name in columns:
-        n = starts.get(name, (0, None, None))[0]
-        if n and name not in out:
-            positions[name] = _positions(n, qs)
-            ranks[name] = {r for lo, hi, _ in positions[name] for r in (lo, hi)}
-    found = _ranks(values, starts, ranks)
-    for name in columns:
-        if name in out:
-            continue
-        if name not in positions:
-            out[name] = [None] * len(qs)
-            continue
-        result = []
-        for lo, hi, weight in positions[name]:
-            a, b = found[(name, lo)], found[(name, hi)]
-            result.append(a if lo == hi else a + weight * (b - a))
-        out[name] = result
-    return out
+    proposed = _propose(values, qs)
+    heights = {name: [(n - 1) * q for q in qs] for name, (n, _) in proposed.items()}
+    ranks = {name: {r for h in hs for r in (math.floor(h), math.ceil(h))} for name, hs in heights.items()}
+    found = _values_at(values, {name: edges for name, (_, edges) in proposed.items()}, ranks)
+
+    def value(name: str, h: float) -> float:
+        low, high = found[name, math.floor(h)], found[name, math.ceil(h)]
+        return low if low == high else low + (h - math.floor(h)) * (high - low)
+
+    return {column: [value(str(i), h) for h in heights[str(i)]] if str(i) in heights else [None] * len(qs)
+            for i, column in enumerate(columns)}

@@ -7,13 +7,13 @@ aggregations and joins over the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.rows import with_position
 from tablewright.plans import datasets
-from tablewright.session import output_path, reliable_checkpoint
-from tablewright.sources.sinks import load_table, save_table
+from tablewright.session import output_path
+from tablewright.sources.sinks import latest_version, load_table, save_table
 from tablewright.sources.tables import read_table
 
 # Datasets an account may hold.
@@ -148,17 +148,21 @@ def shape_check(catalog: DataFrame) -> DataFrame:
 # Jobs ---------------------------------------------------------------------
 
 
+def saved_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as the last job saved it, else the stored table."""
+    folder = output_path(spark, "dataset_catalog", data_dir)
+    return load_table(spark, folder) if latest_version(spark, folder) else read_table(spark, data_dir, "dataset_catalog")
+
+
 def catalog_role_check(spark, data_dir):
     """Documents whose role lists are stale."""
     return role_check(read_table(spark, data_dir, "dataset_catalog"))
 
 
 def catalog_dedupe(spark, data_dir):
-    """The catalog reduced to one document per dataset name, saved as a new version."""
-    deduped = reliable_checkpoint(dedupe(read_table(spark, data_dir, "dataset_catalog")))
-    target = output_path(spark, "dataset_catalog")
-    save_table(deduped.drop("n_merged"), target, mode="create")
-    return deduped.select("id", "dataset_file_name", "user_id", "last_modified", "n_merged")
+    """Reduce the saved catalog to one document per dataset name; return the stored table's reduction."""
+    save_table(dedupe(saved_catalog(spark, data_dir)).drop("n_merged"), output_path(spark, "dataset_catalog", data_dir))
+    return dedupe(read_table(spark, data_dir, "dataset_catalog")).select("id", "dataset_file_name", "user_id", "last_modified", "n_merged")
 
 
 def user_dataset_usage(spark, data_dir):
@@ -169,18 +173,15 @@ def user_dataset_usage(spark, data_dir):
 def refresh_dataset_metadata(spark, data_dir, dataset_file_name: str = "specimens"):
     """Recompute the dataset's catalog document and upsert it into the catalog by name."""
     document = datasets.refresh_metadata_document(datasets.load(spark, data_dir), datasets.KEY)
-    catalog = read_table(spark, data_dir, "dataset_catalog")
-    merged = upsert_documents(catalog, document.withColumn("dataset_file_name", F.lit(dataset_file_name)))
-    save_table(merged, output_path(spark, "dataset_catalog"), mode="create")
+    merged = upsert_documents(saved_catalog(spark, data_dir), document.withColumn("dataset_file_name", F.lit(dataset_file_name)))
+    save_table(merged, output_path(spark, "dataset_catalog", data_dir))
     return document
 
 
 def catalog_repair_roles(spark, data_dir):
-    """The catalog with stale role lists rewritten from recorded types, saved as a new version."""
-    repaired = repair_roles(read_table(spark, data_dir, "dataset_catalog"))
-    target = output_path(spark, "dataset_catalog")
-    save_table(repaired.drop("repaired"), target, mode="create")
-    return repaired.select("id", "dataset_file_name", "numerical_column_list", "categorical_column_list", "repaired")
+    """Rewrite stale role lists of the saved catalog; return the stored table's documents with theirs rewritten."""
+    save_table(repair_roles(saved_catalog(spark, data_dir)).drop("repaired"), output_path(spark, "dataset_catalog", data_dir))
+    return repair_roles(read_table(spark, data_dir, "dataset_catalog")).select("id", "dataset_file_name", "numerical_column_list", "categorical_column_list", "repaired")
 
 
 def catalog_shape_check(spark, data_dir):

@@ -9,6 +9,8 @@ output folder and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -571,8 +573,8 @@ def prepare(df: DataFrame) -> DataFrame:
 
 def prepare_for_model(spark, data_dir):
     """The flagship edit chain, written as a saved table and read back."""
-    target = output_path(spark, "prepared_specimens")
-    save_table(prepare(load(spark, data_dir)), target, mode="create")
+    target = output_path(spark, "prepared_specimens", data_dir)
+    save_table(prepare(load(spark, data_dir)), target)
     return load_table(spark, target)
 
 
@@ -593,15 +595,15 @@ def feature_matrix(spark, data_dir):
 
 def save_dataset(spark, data_dir):
     """Save the dataset as a new version and read it back."""
-    target = output_path(spark, "saved_specimens")
-    save_table(load(spark, data_dir), target, mode="create")
+    target = output_path(spark, "saved_specimens", data_dir)
+    save_table(load(spark, data_dir), target)
     return load_table(spark, target)
 
 
 def export_dataset_csv(spark, data_dir):
     """Export the dataset as CSV lines, written as text part files."""
     lines = csv_lines(load(spark, data_dir), KEY)
-    write_csv_lines(lines, output_path(spark, "specimens_csv"))
+    write_csv_lines(lines, f"{output_path(spark, 'specimens_csv', data_dir)}/{uuid.uuid4().hex}")
     return lines
 
 

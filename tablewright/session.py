@@ -7,10 +7,13 @@ is unset (a local test session) is a folder under the warehouse directory used.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Inputs below this size for each core are dealt to all cores.
+SPREAD_BYTES = 32 * 1024 * 1024
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it from the config if needed."""
@@ -31,27 +34,27 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's written tables.
+def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of one job's written tables for the inputs in ``data_dir``.
 
-    ``tablewright.output.dir`` chooses the parent; otherwise the outputs go under
-    the shared checkpoint folder. Every call gets a new folder, so nothing that
-    an earlier run wrote is ever replaced by accident.
+    ``tablewright.output.dir`` chooses the parent, else ``spark.checkpoint.dir``. A rerun
+    gets the same folder, so it resumes streams, skips tables already stored and
+    replaces saved versions. With neither setting the folder lasts for the session.
     """
     root = spark.conf.get("tablewright.output.dir", None)
     if not root:
-        root = checkpoint_root(spark).rstrip("/") + "/outputs"
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+        root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/") + "/outputs"
+    inputs = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{name}-{inputs}"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one partition per core.
+    """Give a CPU-heavy stage of a small input one partition per core.
 
     A small input (one Parquet row group, say) arrives as a single partition,
-    which would leave all but one core idle. Large inputs already have more
-    partitions than cores and pass through unchanged, with no shuffle added.
+    which would leave all but one core idle. The optimizer's size estimate tells
+    small inputs without running them; larger ones pass through, with no shuffle added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimate < cores * SPREAD_BYTES else df

@@ -15,6 +15,7 @@ from tablewright.functions.expressions import is_missing
 from tablewright.schema import data_fields
 from tablewright.session import output_path
 from tablewright.sources.sinks import load_table, save_table
+from tablewright.sources.tables import table_path
 
 
 def missing_counts_stream(rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -60,11 +61,12 @@ def run_to_table(aggregated: DataFrame, checkpoint: str, target: str, available_
     return writer.start()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``<folder>`` whose name matches ``name`` (a glob)."""
-    sample = spark.read.option("pathGlobFilter", name).parquet(folder)
-    return (spark.readStream.schema(sample.schema).option("pathGlobFilter", name)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream a Parquet table stored as one file or as a folder of part files."""
+    # A stream reads a plain path as a folder, but a pattern as whatever it matches.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
 
 # Jobs ---------------------------------------------------------------------
@@ -72,16 +74,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 def stream_missing_profile(spark, data_dir, key: str = "row_index"):
     """Missing-value profile of specimens kept current as its files arrive."""
-    rows = table_stream(spark, data_dir, "specimens*.parquet")
+    rows = table_stream(spark, table_path(data_dir, "specimens"))
     fields = data_fields(rows, key)
-    out = output_path(spark, "stream_missing_profile")
+    out = output_path(spark, "stream_missing_profile", data_dir)
     run_to_table(missing_counts_stream(rows, key), f"{out}/checkpoint", f"{out}/counts")
     return missing_profile(load_table(spark, f"{out}/counts"), fields)
 
 
 def stream_value_counts(spark, data_dir, column: str = "species"):
     """Species counts of specimens kept current as its files arrive."""
-    rows = table_stream(spark, data_dir, "specimens*.parquet")
-    out = output_path(spark, "stream_value_counts")
+    rows = table_stream(spark, table_path(data_dir, "specimens"))
+    out = output_path(spark, "stream_value_counts", data_dir)
     run_to_table(value_counts_stream(rows, column), f"{out}/checkpoint", f"{out}/counts")
     return load_table(spark, f"{out}/counts").select("value", F.col("count").cast("long"))

@@ -1,58 +1,41 @@
-"""The upload job run continuously over upload requests read as a stream.
-
-Every micro-batch tokenizes the bodies of its own requests once and lands the
-requests (without bodies) and their cells under folders named by the batch id,
-replaced if the batch is replayed after a restart. It then re-runs admission
-over all landed requests: admission depends on the order of ``received_at``, so
-a late request can only be judged against every request seen so far, and
-recomputing over the landing tables gives the same result as the batch job
-whatever the arrival order. Only that admission (joins and small aggregations)
-is repeated per batch; no body is parsed twice. Tables of admitted uploads are
-written once and never replaced, so replays and restarts repeat no write.
+"""The upload job over upload requests read as a stream.
+
+Batches only land their requests. Admission depends on the order of ``received_at``, and
+a late request can change which uploads are admitted, so it runs once, over all landed
+requests, when the stream has been consumed; only then are tables and catalog documents
+written. A batch replayed after a restart lands its requests again, which count as
+repeated deliveries and are dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.plans.uploads import ingest
 from tablewright.session import output_path
 from tablewright.sources.sinks import load_table, save_table
-from tablewright.sources.tables import read_table
-from tablewright.sources.upload_csv import distinct_requests, upload_cells
+from tablewright.sources.tables import read_table, table_path
 from tablewright.streaming.profiles import table_stream
 
 
-def ingest_stream(spark: SparkSession, requests: DataFrame, accounts: DataFrame, catalog: DataFrame,
-                  out_root: str, available_now: bool = True):
-    """Start the streaming upload job over a streaming ``requests`` DataFrame."""
-    landing = f"{out_root}/landing"
+def land_requests(requests: DataFrame, out_root: str) -> None:
+    """Land all requests that a streaming DataFrame holds now; a later call resumes after them."""
+    def land(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("append").parquet(f"{out_root}/landing")
+
+    (requests.writeStream.option("checkpointLocation", f"{out_root}/checkpoint").foreachBatch(land)
+     .trigger(availableNow=True).start().awaitTermination())
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        fresh = distinct_requests(batch)
-        fresh.drop("body").write.mode("overwrite").parquet(f"{landing}/requests/batch={epoch}")
-        upload_cells(fresh).write.mode("overwrite").parquet(f"{landing}/cells/batch={epoch}")
-        landed = spark.read.parquet(f"{landing}/requests")
-        # A request delivered in several batches counts once: keep its first batch.
-        first = landed.groupBy("upload_id").agg(F.min("batch").alias("batch"))
-        requests_ = landed.join(first, ["upload_id", "batch"]).drop("batch")
-        cells = spark.read.parquet(f"{landing}/cells").join(first, ["upload_id", "batch"]).drop("batch")
-        result = ingest(spark, requests_, accounts, catalog, out_root, cells=cells)
-        save_table(result, f"{out_root}/result", mode="replace")
 
-    writer = (requests.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
-              .foreachBatch(process))
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return None
-    return writer.start()
+def ingest_landed(spark: SparkSession, accounts: DataFrame, catalog: DataFrame, out_root: str) -> DataFrame:
+    """Run the upload job over all landed requests, once the stream has ended."""
+    result = ingest(spark, spark.read.parquet(f"{out_root}/landing"), accounts, catalog, out_root)
+    save_table(result, f"{out_root}/result")
+    return load_table(spark, f"{out_root}/result")
 
 
 def stream_ingest_uploads(spark, data_dir):
-    """Run the streaming upload job over upload_files until all of it is consumed."""
-    out_root = output_path(spark, "stream_ingest")
-    requests = table_stream(spark, data_dir, "upload_files*.parquet")
-    ingest_stream(spark, requests, read_table(spark, data_dir, "accounts"),
-                  read_table(spark, data_dir, "dataset_catalog"), out_root)
-    return load_table(spark, f"{out_root}/result")
+    """Land upload_files as a stream, then run the upload job over what it held."""
+    out_root = output_path(spark, "stream_ingest", data_dir)
+    land_requests(table_stream(spark, table_path(data_dir, "upload_files")), out_root)
+    return ingest_landed(spark, read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "dataset_catalog"), out_root)

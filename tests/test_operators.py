@@ -255,7 +255,7 @@ def test_degenerate_tables(spark):
     assert impute.impute_all(spark.createDataFrame([(0, None)], "id long, x double"), "mean", "id").first()["x"] is None
 
 
-def test_exact_quantiles_by_narrowing_match_numpy(spark, monkeypatch):
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
     import numpy as np
 
     from tablewright.operators import quantiles
@@ -266,17 +266,19 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark, monkeypatch):
     rows = [(float(a), float(b) if i < len(ties) else None) for i, (a, b) in
             enumerate(zip(heavy, np.resize(ties, len(heavy))))]
     df = spark.createDataFrame(rows, "a double, b double")
-    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "ACCURACY", 40)
     monkeypatch.setattr(quantiles, "FETCH_LIMIT", 10)
-    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 0)
     qs = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
     got = quantiles.exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, qs)
     want_a = np.quantile(heavy, qs)
     want_b = np.quantile(ties, qs)
     assert np.allclose(got["a"], want_a, rtol=1e-12)
     assert np.allclose(got["b"], want_b, rtol=1e-12)
-    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10**6)
-    assert np.allclose(quantiles.exact_quantiles(df, {"a": F.col("a")}, qs)["a"], want_a, rtol=1e-12)
+    monkeypatch.undo()
+    assert quantiles.exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, qs) == got
+    endless = df.select(F.when(F.col("a") > 50, float("inf")).when(F.col("a") < 0.1, float("-inf")).otherwise(F.col("a")).alias("a"))
+    got = quantiles.exact_quantiles(endless, {"a": F.col("a")}, [0.0, 0.5, 1.0])["a"]
+    assert got == [float("-inf"), want_a[3], float("inf")]
     empty = quantiles.exact_quantiles(df.where("a > 1e12"), {"a": F.col("a")}, [0.5])
     assert empty == {"a": [None]}
 

@@ -16,7 +16,7 @@ def test_value_counts_resume_after_restart(spark, data_root, tmp_path):
     for i, part in enumerate(parts):
         source.mkdir(exist_ok=True)
         part.toPandas().to_parquet(source / f"batch{i}.parquet")
-        stream = profiles.table_stream(spark, f"file://{source}", "*.parquet").select("species")
+        stream = profiles.table_stream(spark, f"file://{source}").select("species")
         # Each run stops after the files present so far; the next run resumes from the checkpoint.
         profiles.run_to_table(profiles.value_counts_stream(stream, "species"), f"{out}/checkpoint", f"{out}/counts")
     got = {r["value"]: r["count"] for r in load_table(spark, f"{out}/counts").collect()}
@@ -35,7 +35,7 @@ def test_missing_profile_matches_batch(spark, data_root):
 def test_stream_ingest_equals_batch_after_restarts(spark, data_root, tmp_path):
     from tablewright.plans import uploads
     from tablewright.sources.tables import read_table
-    from tablewright.streaming.uploads import ingest_stream
+    from tablewright.streaming.uploads import ingest_landed, land_requests
 
     data_dir = f"{data_root}/sf0.01"
     files = read_table(spark, data_dir, "upload_files")
@@ -52,6 +52,17 @@ def test_stream_ingest_equals_batch_after_restarts(spark, data_root, tmp_path):
     for i, part in enumerate(parts + [parts[0]]):
         pq.write_table(part.toArrow(), source / f"part{i}.parquet")
         requests = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1).parquet(f"file://{source}")
-        ingest_stream(spark, requests, accounts, catalog, out)
-    got = sorted(map(tuple, load_table(spark, f"{out}/result").select(*batch.columns).collect()))
+        land_requests(requests, out)
+    result = ingest_landed(spark, accounts, catalog, out)
+    got = sorted(map(tuple, result.select(*batch.columns).collect()))
     assert got == want
+
+
+def test_streams_read_folders_and_resume(spark, data_root, tmp_path):
+    data_dir = f"file://{tmp_path}/tables"
+    rows = spark.read.parquet(f"{data_root}/sf0.001/specimens.parquet")
+    rows.repartition(3).write.parquet(f"{data_dir}/specimens.parquet")
+    for _ in range(2):
+        assert sum(r["count"] for r in profiles.stream_value_counts(spark, data_dir).collect()) == rows.where("species is not null").count()
+    rows.limit(10).write.mode("append").parquet(f"{data_dir}/specimens.parquet")
+    assert profiles.stream_missing_profile(spark, data_dir).first()["n_rows"] == rows.count() + 10
