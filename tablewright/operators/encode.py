@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.rows import with_position
 from tablewright.schema import col, require_columns
+from tablewright.session import reliable_checkpoint
 
 # Smoothing of target encoding: weight 1 / (1 + exp(-(n - MIN_SAMPLES_LEAF) / SMOOTHING)).
 MIN_SAMPLES_LEAF = 20
@@ -187,6 +188,40 @@ def encode_ordinal_mapped(df: DataFrame, column: str, mapping: dict, name: str |
     return _replace_with(df, column, name, code)
 
 
+def encode_columns(df: DataFrame, columns, target: str, key: str, min_samples_leaf: int = MIN_SAMPLES_LEAF,
+                   smoothing: float = SMOOTHING) -> DataFrame:
+    """Encode several columns at once, all fitted by one aggregation, in long form.
+
+    Returns one row per input row and column: ``key``, ``column_name``, ``category_no``
+    (from 1 by least key, missing last), its ``bits``, the category's ``frequency`` and
+    ``share`` of all rows, ``target_code`` as in ``encode_target`` and
+    ``leave_one_out_code`` as in ``encode_leave_one_out``.
+    """
+    require_columns(df, [*columns, target, key])
+    long = df.select(col(key), col(target).cast("double").alias("__tw_y"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("__tw_text")) for c in columns])))
+    categories = reliable_checkpoint(long.groupBy("column_name", F.col("__tw_text").alias("__tw_value")).agg(
+        F.min(col(key)).alias("__tw_first"), F.count(F.lit(1)).alias("frequency"),
+        F.count("__tw_y").alias("__tw_n"), F.sum("__tw_y").alias("__tw_s")))
+    placed = with_position(categories, ["column_name", F.col("__tw_value").isNull(), "__tw_first"], "__tw_pos")
+    # One row per column.
+    totals = placed.groupBy("column_name").agg(
+        F.min("__tw_pos").alias("__tw_start"), F.length(F.bin(F.count(F.lit(1)))).alias("__tw_width"),
+        F.sum("frequency").alias("__tw_rows"), (F.sum("__tw_s") / F.sum("__tw_n")).alias("__tw_g"))
+    n, g = F.col("__tw_n"), F.col("__tw_g")
+    mean = F.try_divide("__tw_s", n)
+    w = 1.0 / (1.0 + F.exp(-(n - min_samples_leaf) / F.lit(smoothing)))
+    codes = placed.join(totals, "column_name").withColumn("category_no", F.col("__tw_pos") - F.col("__tw_start") + 1).select(
+        F.col("column_name").alias("__tw_column"), "__tw_value", "category_no",
+        F.expr("transform(sequence(__tw_width - 1, 0, -1), i -> cast(shiftright(category_no, i) & 1 as int))").alias("bits"),
+        "frequency", (F.col("frequency") / F.col("__tw_rows")).alias("share"),
+        F.coalesce(w * mean + (1.0 - w) * g, g).alias("target_code"),
+        F.when(n > 1, mean).otherwise(g).alias("leave_one_out_code"))
+    same = (F.col("column_name") == F.col("__tw_column")) & F.col("__tw_text").eqNullSafe(F.col("__tw_value"))
+    return long.join(codes, same, "left").select(
+        col(key), "column_name", "category_no", "bits", "frequency", "share", "target_code", "leave_one_out_code")
+
+
 def _replace_with(df: DataFrame, column: str, name: str, expr) -> DataFrame:
     out = []
     for c in df.columns:

@@ -218,6 +218,29 @@ def missing_overall(df: DataFrame, key: str | None = None, original: DataFrame |
     )
 
 
+def compare_versions(saved: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """What saving ``copy`` over ``saved`` would change, per data column of ``saved``.
+
+    Rows belong together by ``key``. ``n_changed`` counts differing values over the rows of
+    both versions, ``n_filled`` those of them that were missing; both are NULL for a column
+    that the copy lacks. ``n_rows_deleted`` counts the rows that the copy lacks.
+    """
+    kept = {f.name: f.dataType for f in data_fields(copy, key)}
+    mine = saved.select(col(key), *[present(f.name, f.dataType).alias(f"s{i}") for i, f in enumerate(data_fields(saved, key))])
+    theirs = copy.select(col(key), F.lit(True).alias("kept"), *[
+        present(f.name, kept[f.name]).alias(f"c{i}") for i, f in enumerate(data_fields(saved, key)) if f.name in kept])
+    counts, rows = [], []
+    for i, f in enumerate(data_fields(saved, key)):
+        if f.name in kept:
+            changed = F.col("kept") & ~F.col(f"s{i}").eqNullSafe(F.col(f"c{i}"))
+            counts += [F.count_if(changed).alias(f"n{i}"), F.count_if(changed & F.col(f"s{i}").isNull()).alias(f"f{i}")]
+        n_changed, n_filled = (F.col(f"{p}{i}") if f.name in kept else F.lit(None).cast("long") for p in "nf")
+        rows.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.name not in kept).alias("is_column_deleted"),
+                             F.col("n_rows_deleted"), n_changed.alias("n_changed"), n_filled.alias("n_filled")))
+    both = mine.join(theirs, key, "left")
+    return both.agg(F.count_if(F.col("kept").isNull()).alias("n_rows_deleted"), *counts).select(F.inline(F.array(*rows)))
+
+
 def distinct_values(df: DataFrame, key: str, limit: int = DISTINCT_LIMIT) -> DataFrame:
     """The first ``limit`` distinct values of each categorical column by first appearance.
 

@@ -178,6 +178,16 @@ def refresh_dataset_metadata(spark, data_dir, dataset_file_name: str = "specimen
     return document
 
 
+def clean_dataset(spark, data_dir):
+    """Clean the dataset, save it as the new version and update its catalog document."""
+    target = output_path(spark, "saved_specimens", data_dir)
+    save_table(datasets.clean(datasets.load(spark, data_dir)), target)
+    cleaned = load_table(spark, target)
+    document = datasets.refresh_metadata_document(cleaned, datasets.KEY).withColumn("dataset_file_name", F.lit(datasets.DATASET))
+    save_table(upsert_documents(saved_catalog(spark, data_dir), document), output_path(spark, "dataset_catalog", data_dir))
+    return cleaned
+
+
 def catalog_repair_roles(spark, data_dir):
     """Rewrite stale role lists of the saved catalog; return the stored table's documents with theirs rewritten."""
     save_table(repair_roles(saved_catalog(spark, data_dir)).drop("repaired"), output_path(spark, "dataset_catalog", data_dir))

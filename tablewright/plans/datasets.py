@@ -34,6 +34,8 @@ PETAL_RANGES = [
     Range(5, 10, "long", True, True),
 ]
 PETAL_DEFAULT = "other"
+# Misspellings of species and their corrections.
+SPELLINGS = [("florix-alba", "Florix-alba"), ("FLORIX-RUBRA", "Florix-rubra"), ("Florix-Rubra", "Florix-rubra")]
 # The user mapping of the ordinal encoding of grade.
 GRADE_ORDER = {"low": 0, "medium": 1, "high": 2}
 
@@ -190,6 +192,11 @@ def encode_frequency(spark, data_dir):
         KEY, "site_count", "site_share")
 
 
+def encode_columns(spark, data_dir):
+    """Species, site, grade and the verified flag under every encoder, fitted together."""
+    return encode.encode_columns(load(spark, data_dir), ["species", "site", "grade", "verified"], "flowering", KEY)
+
+
 def encode_ordinal(spark, data_dir):
     """Grade replaced by its rank among the sorted grades."""
     return encode.encode_ordinal(load(spark, data_dir).select(KEY, "grade"), "grade")
@@ -445,15 +452,13 @@ def drop_incomplete_columns(spark, data_dir):
 
 def find_replace(spark, data_dir):
     """Fix three misspellings of species, whole values only."""
-    df = transform.find_replace(load(spark, data_dir), "species", [
-        ("florix-alba", "Florix-alba"), ("FLORIX-RUBRA", "Florix-rubra"), ("Florix-Rubra", "Florix-rubra")])
-    return df.select(KEY, "species")
+    return transform.find_replace(load(spark, data_dir), "species", SPELLINGS).select(KEY, "species")
 
 
 def find_replace_columns(spark, data_dir):
     """Correct species, grades, two sites that were mixed up, and a petal length."""
     df = transform.find_replace_columns(load(spark, data_dir), {
-        "species": [("florix-alba", "Florix-alba"), ("FLORIX-RUBRA", "Florix-rubra"), ("Florix-Rubra", "Florix-rubra")],
+        "species": SPELLINGS,
         "grade": [("High", "high"), ("MEDIUM", "medium")],
         "site": [("S-0001", "S-0002"), ("S-0002", "S-0001")],
         "petal_length_cm": [(450.0, 4.5)],
@@ -578,6 +583,22 @@ def prepare_for_model(spark, data_dir):
     return load_table(spark, target)
 
 
+def clean(df: DataFrame) -> DataFrame:
+    """Drop empty columns, unify labels, parse stem heights, drop impossible petals, fill every gap."""
+    df = columns.drop_columns(df, ["calib_factor", "unnamed_16"])
+    df = transform.to_numerical(transform.find_replace(df, "species", SPELLINGS), ["stem_height"])
+    df = filters.drop_rows_by_value(df, {"petal_length_cm": [0.0, -1.0, 99.9, 450.0]})
+    return impute.impute_all(df, "median", KEY)
+
+
+def working_copy_diff(spark, data_dir):
+    """What saving a working copy with a few edits would change in the saved dataset."""
+    saved = load(spark, data_dir)
+    copy = filters.drop_rows_by_value(columns.drop_columns(saved, ["unnamed_16"]), {"species": ["Florix-nana"]})
+    copy = impute.impute_median(transform.find_replace(copy, "species", SPELLINGS), "sepal_width_cm")
+    return profile.compare_versions(saved, copy, KEY)
+
+
 def feature_matrix(spark, data_dir):
     """Median-filled standardized measurements and species indicators, in long form."""
     base = load(spark, data_dir).select(KEY, *MEASUREMENTS, "species")
