@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.csv_types import SPARK_TYPE, cell_missing, kind_of, type_flags, typed_value
-from tablewright.schema import col
+from tablewright.sources.upload_csv import header_names
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,26 +37,49 @@ def read_csv(spark: SparkSession, path: str, order_key: str | None = "row_index"
     Fields are read as text (quoted fields may span lines; doubled quotes are
     one quote); missing tokens become NULL. Each column is then integer, float,
     boolean or text by one aggregation over the whole column, and one projection
-    casts them. Spark's own ``inferSchema`` differs: it infers dates and turns a
+    casts them. Headers are named as in uploads: an empty one by its place, repeats
+    with a suffix. ``order_key`` follows the order of rows in the file. Spark's own ``inferSchema`` differs: it infers dates and turns a
     column with one ``NA`` into text.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
-    names = raw.columns
-    # Read once more with one column too many: only a row with surplus fields fills it.
-    wider = spark.read.schema(", ".join(f"c{i} string" for i in range(len(names) + 1))).csv(path, header=True, escape='"', multiLine=True)
-    if wider.where(f"c{len(names)} is not null").take(1):
+    options = {"escape": '"', "multiLine": True, "inferSchema": False}
+    first = spark.read.csv(path, header=False, **options).first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    names = header_names([name or "" for name in first])
+    # One column too many: only a row with surplus fields fills it.
+    raw = spark.read.schema(", ".join(f"c{i} string" for i in range(len(names) + 1))).csv(path, header=True, **options)
+    if raw.where(f"c{len(names)} is not null").take(1):
         raise ValueError(f"{path} has rows with more fields than its header")
     if order_key:
-        raw = raw.withColumn(order_key, F.monotonically_increasing_id())
+        raw = raw.withColumn("position", F.monotonically_increasing_id())
     flags = []
-    for i, name in enumerate(names):
-        c = col(name)
+    for i in range(len(names)):
+        c = F.col(f"c{i}")
         flags.append(F.count(F.lit(1)).alias(f"n_{i}"))
         flags += type_flags(c, cell_missing(c), f"_{i}")
-    row = raw.agg(*flags).first() if names else None
-    out = [col(order_key)] if order_key else []
+    row = raw.agg(*flags).first()
+    out = [F.col("position").alias(order_key)] if order_key else []
     for i, name in enumerate(names):
-        c = col(name)
+        c = F.col(f"c{i}")
         kind = kind_of(row[f"n_{i}"], row[f"all_integer_{i}"], row[f"all_number_{i}"], row[f"all_boolean_{i}"])
         out.append(typed_value(c, cell_missing(c), kind, SPARK_TYPE[kind]).alias(name))
     return raw.select(*out)
+
+
+def table_cells(df: DataFrame, key: str = "row_index") -> DataFrame:
+    """A typed table in long form: one row for each cell, its value in the column of its type.
+
+    ``row_no`` is the row's ``key``, ``column_no`` the column's place among the others.
+    A missing cell is null in all four value columns.
+    """
+    kinds = {spark_type: kind for kind, spark_type in SPARK_TYPE.items()}
+    places = {"value_long": "bigint", "value_double": "double", "value_bool": "boolean", "value_text": "string"}
+    # By place, as file headers may differ in case only.
+    at = df.columns.index(key)
+    row = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    cells = [
+        F.struct(F.lit(number).alias("column_no"), F.lit(name).alias("column_name"), F.lit(kinds[dtype]).alias("column_type"),
+                 *[(F.col(f"c{i}") if dtype == t else F.lit(None)).cast(t).alias(place) for place, t in places.items()])
+        for number, (i, (name, dtype)) in enumerate((i, c) for i, c in enumerate(df.dtypes) if i != at)
+    ]
+    return row.select(F.col(f"c{at}").alias("row_no"), F.inline(F.array(*cells)))

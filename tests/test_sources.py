@@ -3,7 +3,7 @@
 import pytest
 
 from tablewright.sources.sinks import load_table, save_table
-from tablewright.sources.tables import read_csv, read_parquet
+from tablewright.sources.tables import read_csv, read_parquet, table_cells
 
 
 def test_read_csv_types_like_the_portal(spark, tmp_path):
@@ -43,3 +43,15 @@ def test_read_parquet_order_key(spark, tmp_path):
     df = read_parquet(spark, path, order_key="__order")
     keys = [r["__order"]["row"] for r in df.orderBy("__order").collect()]
     assert keys == list(range(10))
+
+
+def test_csv_headers_and_cells(spark, tmp_path):
+    # A made-up file with an empty and two repeated headers, and a short row.
+    path = tmp_path / "headers.csv"
+    path.write_text("a,,a,A\n1,x,2.5,true\n2,n/a\n")
+    cells = table_cells(read_csv(spark, str(path))).orderBy("row_no", "column_no").collect()
+    assert [tuple(c) for c in cells] == [
+        (0, 0, "a", "integer", 1, None, None, None), (0, 1, "Unnamed: 1", "text", None, None, None, "x"),
+        (0, 2, "a.1", "float", None, 2.5, None, None), (0, 3, "A", "text", None, None, None, "true"),
+        (1, 0, "a", "integer", 2, None, None, None), (1, 1, "Unnamed: 1", "text", None, None, None, None),
+        (1, 2, "a.1", "float", None, None, None, None), (1, 3, "A", "text", None, None, None, None)]
