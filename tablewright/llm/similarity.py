@@ -15,7 +15,9 @@ already join, so groups of copies cost in proportion to their members.
 3. Within a family, a document's partners are searched by DivideSkip: its short
    inverted lists are merged by a heap, and candidates that appear there often
    enough are looked up in its long lists by binary search, until they reach the
-   required overlap or cannot. Large families are split into blocks.
+   required overlap or cannot. Large families are divided again by the sizes of
+   their sets, as two sets need the more shared shingles the larger both are, and
+   what remains large is searched in blocks, by a bounded number of members at a time.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ FREQUENT_SHINGLES = 1 << 17
 FREQUENT_IN_CHUNK = 16
 #: Shingles of a family that one task searches.
 BLOCK_SHINGLES = 250_000
+#: Each class of set sizes begins at so many times the least size of the one before.
+SIZE_STEP = 1.02
 _POSTINGS = "part int, tokens binary, members binary, counts binary, doc_id long, size long, print binary"
 _REPLIES = "part int, tokens binary, members binary, counts binary, weights binary, doc_id long, size long, print binary"
 _SHARED = "doc_id long, size long, print binary, tokens binary, weights binary"
@@ -226,42 +230,107 @@ def _collect_shared(threshold: int):
 
 def _links(members: DataFrame, threshold: int) -> DataFrame:
     """Links ``(a, b)`` enough to join all members that a chain of similar sets joins."""
+    grouped = reliable_checkpoint(members.select("doc_id", "size", "tokens").join(_families(members, threshold), "doc_id"))
+
+    # First only each family's smallest document searches; in most families that joins them all.
+    first = reliable_checkpoint(_search(grouped.withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = family")), threshold))
+    joined = first.select(F.col("a").alias("doc_id"), F.lit(True).alias("joined")).distinct()
+    rest = grouped.join(joined, "doc_id", "left").withColumn("asks", F.expr("joined is null and doc_id != family"))
+    open_families = rest.where("asks").select("family").distinct()
+    rest = rest.join(open_families, "family", "left_semi").withColumn("label", F.expr("if(asks, doc_id, family)"))
+    large = reliable_checkpoint(_large_families(grouped))
+    if large.isEmpty():
+        return first.unionAll(_search(rest, threshold))
+    small = rest.join(F.broadcast(large), "family", "left_anti")
+    apart = rest.join(F.broadcast(large), "family", "left_semi").select("doc_id")
+    return first.unionAll(_search(small, threshold)).unionAll(_links_by_size(members.join(apart, "doc_id", "left_semi"), first, threshold))
+
+
+def _links_by_size(members: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
+    """Links between the members of large families, divided further by the sizes of sets; ``known`` holds links found before."""
+    grouped = reliable_checkpoint(members.select("doc_id", "size", "tokens").join(_families(members, threshold, by_size=True), "doc_id"))
+
+    # What a common template joins, it joins to the smallest set first.
+    large = reliable_checkpoint(_large_families(grouped))
+    hubs = large.select("family", F.col("smallest.doc_id").alias("hub"))
+    asking = grouped.join(F.broadcast(hubs), "family").withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = hub"))
+    found = reliable_checkpoint(_search(asking, threshold))
+    labels = connected_components(known.unionAll(found))
+    hubs = hubs.join(labels, F.col("hub") == F.col("node"), "left").select("family", F.coalesce("component", "hub").alias("hub_label"))
+    rest = (grouped.join(labels.withColumnsRenamed({"node": "doc_id"}), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+            .join(F.broadcast(hubs), "family", "left").withColumn("asks", F.expr("hub_label is null or label != hub_label")))
+    return found.unionAll(_search(rest, threshold))
+
+
+def _families(members: DataFrame, threshold: int, by_size: bool = False) -> DataFrame:
+    """Group members that may have a partner: ``(doc_id, family)``, the latter being the smallest id of the group.
+
+    Sets of sizes x and y link when they share t / (1 + t) * (x + y) shingles, for a
+    threshold t. They then meet in the rarest ones that either can miss. The smaller set
+    can miss fewest. With ``by_size``, sets meet under their two classes of size, so that
+    each pair of classes has its own bound.
+    """
+    share = threshold / (100 + threshold)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = [], []
+            ids, keys, smaller = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
             for doc_id, size, tokens, weights in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "size", "tokens", "weights"))):
                 token, weight = np.frombuffer(tokens, np.uint64), np.frombuffer(weights, np.uint32)
-                key = token[np.lexsort((token, weight))[: len(token) - math.ceil(size * threshold / 100) + 1]]
+                token = token[np.lexsort((token, weight))]
+                least = math.ceil(size * threshold / 100)
+                if by_size:
+                    own = _size_class(size)
+                    found = []
+                    for other in range(_size_class(least), _size_class(size * 100 // threshold) + 1):
+                        needed = max(least, math.ceil(share * (size + SIZE_STEP**other) - 1e-6))
+                        pair = np.uint64(min(own, other) << 32 | max(own, other))
+                        found.append(mix(token[: max(0, len(token) - needed + 1)] ^ mix(np.array([pair]))))
+                    key = np.concatenate(found)
+                    first = len(key)
+                else:
+                    key = token[: len(token) - least + 1]
+                    first = len(token) - math.ceil(2 * share * size - 1e-6) + 1
                 ids.append(np.full(len(key), doc_id))
-                keys.append(key.view(np.int64))
-            if ids:
-                yield pa.record_batch({"token": np.concatenate(keys), "doc_id": np.concatenate(ids)})
+                keys.append(key)
+                smaller.append(np.arange(len(key)) < first)
+            yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids), "smaller": np.concatenate(smaller)})
 
-    keys = members.select("doc_id", "size", "tokens", "weights").mapInArrow(rarest, "token long, doc_id long")
-    hubs = keys.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
+    keys = members.select("doc_id", "size", "tokens", "weights").mapInArrow(rarest, "token long, doc_id long, smaller boolean")
+    hubs = (keys.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.max("smaller").alias("met"))
+            .where("hub < last and met").select("token", "hub"))
     families = connected_components(keys.join(hubs, "token").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    families = families.withColumnsRenamed({"node": "doc_id", "component": "family"})
-    grouped = reliable_checkpoint(members.select("doc_id", "size", "tokens").join(families, "doc_id"))
-    blocks = grouped.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    grouped = grouped.join(blocks, "family")
+    return families.withColumnsRenamed({"node": "doc_id", "component": "family"})
 
-    # First only each family's smallest document searches; in most families that joins them all.
-    first = reliable_checkpoint(_search(grouped.withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = family")), threshold))
-    joined = first.select(F.col("a").alias("doc_id"), F.lit(True).alias("joined")).distinct()
-    rest = grouped.join(joined, "doc_id", "left").withColumn("asks", F.expr("joined is null and doc_id != family"))
-    open_families = rest.where("asks").select("family").distinct()
-    rest = rest.join(open_families, "family", "left_semi").withColumn("label", F.expr("if(asks, doc_id, family)"))
-    return first.unionAll(_search(rest, threshold))
+
+def _size_class(size: int) -> int:
+    """The class of a set's size; the least size of class c is SIZE_STEP to the power of c."""
+    return math.floor(math.log(max(size, 1)) / math.log(SIZE_STEP) + 1e-9)
+
+
+def _large_families(grouped: DataFrame) -> DataFrame:
+    """The families too large for one task, few enough to be known everywhere, and the smallest set of each."""
+    return (grouped.groupBy("family").agg(F.sum("size").alias("shingles"), F.min(F.struct("size", "doc_id")).alias("smallest"))
+            .where(F.col("shingles") > BLOCK_SHINGLES).select("family", "smallest"))
 
 
 def _search(grouped: DataFrame, threshold: int) -> DataFrame:
     """Let the members that ask search their whole family, block by block."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (grouped.withColumn("own", own)
-            .withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))))
-            .select("family", "block", "doc_id", "size", "label", "asks", F.expr("own = block").alias("listed"), "tokens")
-            .groupBy("family", "block").applyInArrow(_search_block(threshold), "a long, b long"))
+    return _blocks(grouped).groupBy("family", "block", "turn").applyInArrow(_search_block(threshold), "a long, b long")
+
+
+def _blocks(grouped: DataFrame) -> DataFrame:
+    """Deal out families so that each turn of members that ask meets each block of members that are listed."""
+    counts = (grouped.groupBy("family").agg(F.sum("size").alias("all"), F.sum(F.when(F.col("asks"), F.col("size")).otherwise(0)).alias("asking"))
+              .where(F.col("all") > BLOCK_SHINGLES)
+              .select("family", *(F.greatest(F.lit(1), F.ceil(F.col(c) / BLOCK_SHINGLES)).cast("int").alias(n) for c, n in (("all", "blocks"), ("asking", "turns")))))
+    own = {"own_block": F.expr("cast(pmod(xxhash64(doc_id), coalesce(blocks, 1)) as int)"),
+           "own_turn": F.expr("cast(pmod(xxhash64(doc_id, 'turn'), coalesce(turns, 1)) as int)")}
+    places = F.expr("""array_union(transform(sequence(0, coalesce(turns, 1) - 1), t -> struct(own_block as block, t as turn)),
+        if(asks, transform(sequence(0, coalesce(blocks, 1) - 1), b -> struct(b as block, own_turn as turn)), array()))""")
+    return (grouped.join(F.broadcast(counts), "family", "left").withColumns(own).withColumn("place", F.explode(places))
+            .select("family", "place.block", "place.turn", "doc_id", "size", "label", F.expr("asks and own_turn = place.turn").alias("asks"),
+                    F.expr("own_block = place.block").alias("listed"), "tokens"))
 
 
 def _search_block(threshold: int):

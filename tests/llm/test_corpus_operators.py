@@ -62,6 +62,25 @@ def test_large_families_are_searched_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_a_shared_template_makes_no_candidates_and_blocks_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 2000)
+    dealt, blocks = [], similarity._blocks
+    monkeypatch.setattr(similarity, "_blocks", lambda grouped: dealt.append(blocks(grouped)) or dealt[-1])
+    template = [f"t{i}" for i in range(88)]
+    # Every third text is shorter, so that some of them do link by the template alone.
+    texts = [" ".join(template + [f"own{n}x{i}" for i in range(12 if n % 3 else 6 + n % 5)]) for n in range(150)]
+    got = similarity.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1, 85).collect()
+    sizes = [len(t.split()) for t in texts]
+    linked = {a for a in range(150) for b in range(150) if a != b and 100 * 88 >= 85 * (sizes[a] + sizes[b] - 88)}
+    assert {r.doc_id: r.component_id for r in got} == {i: min(linked) if i in linked else i for i in range(150)} and 0 < len(linked) < 150
+    held = [r for d in dealt for r in d.groupBy("family", "block", "turn").agg(F.sum("size").alias("size")).collect()]
+    assert max(r["size"] for r in held) < 3 * 2000
+
+    rows = spark.range(60).selectExpr("0L as family", "id as doc_id", "100L as size", "id as label", "true as asks", "binary('') as tokens")
+    held = blocks(rows).groupBy("block", "turn").agg(F.sum("size").alias("size"), F.count_if("asks").alias("asks")).collect()
+    assert len(held) == 9 and max(r["size"] for r in held) < 3 * 2000 and sum(r["asks"] for r in held) == 3 * 60
+
+
 def test_removed_passages_match_a_scan_in_order(docs):
     seen, expected = {}, Counter()
     for doc_id, text, *_ in sorted(corpus(), key=lambda r: r[0]):
