@@ -3,6 +3,8 @@
 A page is a row of words and tags. Words score for the article, tags against it, the
 more so the more often pages with a marked article hold them outside it. One pass
 finds the stretch with the greatest sum; its text is returned block by block.
+Words in elements that usually surround an article count against them. Such an element
+is left out if its headings do not outweigh that, unless it holds most of the page.
 """
 
 from __future__ import annotations
@@ -23,15 +25,21 @@ _MARKUP = re.compile(
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-#: Elements that hold no part of an article.
+#: Elements that rarely hold a part of an article.
 ASIDES = frozenset("nav footer aside form button menu dialog".split())
+#: Elements whose words do not count when it is asked what holds most of a page.
+_NO_PROSE = frozenset("a nav footer menu button".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Names of classes and ids that mark what surrounds an article.
-_SURROUNDING = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*
-|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|related|share|sharing|social|newsletter|subscribe|widget)(?![a-z])""".replace("\n", ""), re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end, without an end tag, where one of the same group begins, and the elements that bound the group.
+_SIBLINGS = {name: (frozenset(group.split()), frozenset(bounds.split())) for group, bounds in (
+    ("li", "ul ol menu table"), ("dt dd", "dl table"), ("td th", "tr table"), ("tr", "table"), ("tbody thead tfoot", "table")) for name in group.split()}
+_PARAGRAPH = frozenset(["p"]), frozenset("button td th table".split())
+#: Names of classes and ids that speak for what surrounds an article: some as part of a longer name too, others only alone.
+_SURROUNDING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:["'](?:[^"'>]*?(?<![a-z]))??|(?:[^\s"'>]*?(?<![a-z]))??)(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|breadcrumbs?
+|comments?|disqus|newsletter|subscribe)(?![a-z])|(?<![\w-])(?:banner|notice|menu|nav\w*|navigation|sidebar|footer|header|masthead|replies|related|share|sharing|social|widget)(?![\w-]))""".replace("\n", ""), re.I)
 #: Names of tags, the most frequent first, that get a weight of their own.
 KNOWN_TAGS = 500
-OUTSIDE = -1000.0
 
 
 def learn_tag_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
@@ -105,31 +113,61 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 def _scored(page: str, weights: dict[str, float]) -> list[tuple[str | None, float]]:
     """Text runs with the number of their words, and tags (None where they end a block) with their weight against."""
     out: list[tuple[str | None, float]] = []
-    hidden: list[str] = []
+    # Names of the open elements; where those that may surround the article begin in ``out``, else -1.
+    names: list[str] = []
+    begins: list[int] = []
+    surrounding: list[tuple[int, int]] = []
+    # Up to each place in ``out``: words outside links and frames, those of them in a marked article, and what words say for a surrounding element.
+    prose, marked, worth = [0], [0], [0]
     at, article = 0, 0
+
+    def add(text: str | None, score: float, words: int = 0) -> None:
+        out.append((text, score))
+        words_here = words if words and _NO_PROSE.isdisjoint(names) else 0
+        prose.append(prose[-1] + words_here)
+        marked.append(marked[-1] + (words_here if article > 0 else 0))
+        worth.append(worth[-1] + (words if words and not HEADINGS.isdisjoint(names) else -words))
+
+    def close(group: frozenset[str], bounds: frozenset[str]) -> None:
+        for i in range(len(names) - 1, -1, -1):
+            if names[i] in group:
+                surrounding.extend((begin, len(out)) for begin in begins[i:] if begin >= 0)
+                del names[i:], begins[i:]
+                return
+            if names[i] in bounds:
+                return
+
     for m in _MARKUP.finditer(page):
         text = page[at : m.start()]
         at = m.end()
-        if text and not hidden:
-            out.append((text, float(len(text.split()))))
+        if text:
+            words = len(text.split())
+            add(text, float(words), words)
         name = (m[3] or "").lower()
         if not name:
             continue
-        if hidden:
-            if name == hidden[0] and name not in VOID:
-                if m[2]:
-                    hidden.pop()
-                else:
-                    hidden.append(name)
-            continue
         article += (not m[2]) - bool(m[2]) if name == "article" else 0
-        aside = name in ASIDES or (name == "header" and article <= 0) or (name not in ("html", "body", "article", "main") and _SURROUNDING.search(m[4]))
-        if aside and not m[2] and name not in VOID and not m[4].endswith("/"):
-            hidden.append(name)
-            # A notice or advert inside the article does not part it; what frames it does.
-            out.append((None, OUTSIDE if name in ("nav", "footer") and article <= 0 else -weights.get(name, 0.01)))
-            continue
-        out.append((None if name in BLOCKS else " " if name == "br" else "", -weights.get(name, 0.01)))
-    if at < len(page) and not hidden:
-        out.append((page[at:], float(len(page[at:].split()))))
-    return out
+        if m[2]:
+            close(frozenset([name]), frozenset() if name in BLOCKS else BLOCKS)
+        elif name in BLOCKS:
+            close(*_PARAGRAPH)
+            if name in _SIBLINGS:
+                close(*_SIBLINGS[name])
+        add(None if name in BLOCKS else " " if name == "br" else "", -weights.get(name, 0.01))
+        if not m[2] and name not in VOID:
+            aside = name in ASIDES or (name == "header" and article <= 0) or (
+                name not in ("html", "body", "article", "main") and name not in HEADINGS and _SURROUNDING.search(m[4]))
+            names.append(name)
+            begins.append(len(out) if aside else -1)
+    if at < len(page):
+        words = len(page[at:].split())
+        add(page[at:], float(words), words)
+    surrounding.extend((begin, len(out)) for begin in begins if begin >= 0)
+
+    kept, end = [], 0
+    held = marked if marked[-1] else prose
+    for a, b in sorted(surrounding):
+        if a >= end and worth[b] <= worth[a] and 2 * (held[b] - held[a]) <= held[-1]:
+            kept += out[end:a]
+            end = b
+    return kept + out[end:]

@@ -161,6 +161,21 @@ def test_article_is_extracted(spark):
     assert got == {1: "Head & line\nOne bold text.\nTwo <x>", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><p>All of the words of this article.</div><div class="sidebar">Other things</div>', "All of the words of this article."),
+    ('<div class="sidebar"><p>All of the words of this article.</div><div class="sidebar">Other things</div>', "All of the words of this article."),
+    ('<form><div>A page within one form.</div></form>', "A page within one form."),
+    ('<p>Some words before it.<h2 id="related-work">Related work</h2><p>Some words after it.', "Some words before it.\nRelated work\nSome words after it."),
+    ('<div class="post-header"><h1>The head line</h1>By me</div><p>Some words after it.', "The head line\nBy me\nSome words after it."),
+    ('<p>Some words before it.<p class="notice">Mind the gap.<p>Some words after it.', "Some words before it.\nSome words after it."),
+    ('<ul><li class="nav">Home<li>The first of many words.</ul><p>Some words after it.', "The first of many words.\nSome words after it."),
+    ('<p>A few words first.<nav><a>One</a> <a>Two</a></nav><p>Many more words follow after the table of contents.',
+     "A few words first.\nMany more words follow after the table of contents."),
+])
+def test_names_of_elements_do_not_hide_the_article(page, text):
+    assert extraction.main_text(page, {}) == text
+
+
 def test_language_of_unseen_words(spark):
     rng = random.Random(3)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ter"]}
