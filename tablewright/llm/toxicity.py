@@ -26,6 +26,8 @@ from tablewright.session import reliable_checkpoint
 
 #: Characters that stand in for letters.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+#: A character put after each text, so that no disguised word reaches from one text into the next.
+TEXT_END = 0
 #: Lengths of the word beginnings in the lexicon; 0 is the whole word.
 STEMS = (0, 4, 5, 6)
 #: The lexicon is fitted on about so many labelled documents, drawn by their id.
@@ -144,7 +146,7 @@ def restore(word: str, triples: np.ndarray) -> str:
 
 
 def _disguised(words: Words) -> list[tuple[int, int]]:
-    """Ranges of characters that may hide a word: look-alikes before letters, letters set apart, letters repeated."""
+    """Ranges of characters that may hide a word: look-alikes among letters, single characters set apart, letters repeated."""
     data, n = words.data, len(words.data)
     if n < 3:
         return []
@@ -155,17 +157,17 @@ def _disguised(words: Words) -> list[tuple[int, int]]:
     stand_in = np.isin(data, np.array([ord(c) for c in LOOK_ALIKES], np.uint32))
     member = np.concatenate([[False], letter | stand_in, [False]])
     starts, ends = np.flatnonzero(member[1:] & ~member[:-1]), np.flatnonzero(~member[1:] & member[:-1])
-    odd = np.zeros(n + 1, np.int64)
-    odd[1:-1] = stand_in[:-1] & letter[1:]
-    odd[3:] += letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-    odd = np.cumsum(odd)
-    found = np.flatnonzero((odd[ends] > odd[starts]) & (ends - starts > 2))
+    letters, stand_ins, repeated = (np.zeros(n + 1, np.int64) for _ in range(3))
+    np.cumsum(letter, out=letters[1:])
+    np.cumsum(stand_in, out=stand_ins[1:])
+    np.cumsum(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]), out=repeated[3:])
+    mixed = (stand_ins[ends] > stand_ins[starts]) & (letters[ends] > letters[starts])
+    found = np.flatnonzero((mixed | (repeated[ends] > repeated[starts])) & (ends - starts > 2))
     out = list(zip(starts[found].tolist(), ends[found].tolist()))
-    single = np.flatnonzero(words.ends - words.starts == 1)
-    at = words.starts[single]
-    cuts = np.flatnonzero(np.diff(at, prepend=-9) != 2)
+    at = starts[ends - starts == 1]
+    cuts = np.flatnonzero((np.diff(at, prepend=-9) != 2) | (data[at - 1] == TEXT_END))
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(at)]):
-        if b - a >= 4:
+        if b - a >= 3 and letters[at[b - 1] + 1] > letters[at[a]]:
             out.append((int(at[a]), int(at[b - 1]) + 1))
     return out
 
@@ -175,7 +177,7 @@ def _reader(triples: np.ndarray):
     known = lru_cache(maxsize=1 << 15)(lambda word: restore(word, triples))
 
     def read(chunk: pa.RecordBatch) -> list[tuple[Words, np.ndarray]]:
-        plain = letter_words([t or "" for t in chunk.column("text").to_pylist()])
+        plain = letter_words([(t or "") + chr(TEXT_END) for t in chunk.column("text").to_pylist()])
         texts = np.repeat(np.arange(len(chunk)), np.diff(plain.first))
         ranges = _disguised(plain)
         restored = letter_words([known(plain.data[a:b].tobytes().decode("utf-32-le", "replace")) for a, b in ranges])

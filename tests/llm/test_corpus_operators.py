@@ -197,6 +197,16 @@ def test_disguised_insults_are_scored(spark):
     assert min(score[1], score[2], score[3]) > 0.5 > max(score[4], score[5])
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("you gro55 one", ["gro55"]), ("a grobn17", ["grobn17"]), ("so g r o it is", ["g r o"]), ("oh g r 0 b n 1 k", ["g r 0 b n 1 k"]),
+    ("in 1984 or 1 2 3 4", []), ("the green river", []),
+])
+def test_disguises_are_noticed(text, hidden):
+    # Invented insults.
+    words = toxicity.letter_words([text + "\0", "1 b\0"])
+    assert [words.data[a:b].tobytes().decode("utf-32-le") for a, b in toxicity._disguised(words)] == hidden
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (5, 5)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**{i: 1 for i in range(1, 41)}, 80: 80, 90: 80}
