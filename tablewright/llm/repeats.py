@@ -3,7 +3,8 @@
 A document is read as a chain of factors, each a copy of an earlier passage. The
 reference is the whole corpus before it, cut into blocks that are indexed apart:
 a block holds the word windows whose smallest inner phrase hashes to it, so copies
-of a window always meet in one block, whatever surrounds them. A factor grows
+of a window always meet in one block, whatever surrounds them. Windows around a
+phrase that very many hold are dealt by their own hash instead. A factor grows
 while its next window continues the same earlier passage. Every window is looked
 up by itself, those at the boundaries between factors too, so the words that
 factors cover are exactly those of repeated windows.
@@ -20,10 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.packing import binary_column, group_bounds, narrow, partition_count, partition_of, widen
-from tablewright.llm.words import chunks, find_words, mix
+from tablewright.llm.words import Words, chunks, find_words, mix
 
 #: Words of the phrases by which windows are dealt to blocks.
 PHRASE = 4
+#: Phrases held to be frequent: at most so many, each the smallest of so many windows of one chunk, and of one in so many.
+FREQUENT_PHRASES = 1 << 16
+FREQUENT_IN_CHUNK = 200
+FREQUENT_SHARE = 1000
 #: A stretch of windows that continue one earlier passage.
 COPY = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("source", "<i8"), ("source_start", "<i4")])
 #: Neighbouring windows with the same smallest phrase.
@@ -50,7 +55,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     parts = partition_count(docs)
-    blocks = source.mapInArrow(_deal(width, parts), "part int, stretches binary, hashes binary, copies binary")
+    blocks = source.mapInArrow(_deal(width, parts, _frequent_phrases(source, width)), "part int, stretches binary, hashes binary, copies binary")
     copies = (blocks.repartitionById(parts, F.col("part")).mapInArrow(_match_block(parts), "part int, copies binary")
               .repartitionById(parts, F.col("part")).mapInArrow(_gather, "_copied_id long, _copies binary"))
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -60,7 +65,30 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
     return joined.mapInArrow(_cut(width, text, keep_layout), T.StructType(docs.schema.fields + added))
 
 
-def _deal(width: int, parts: int):
+def _frequent_phrases(source: DataFrame, width: int) -> np.ndarray:
+    """The phrases that are the smallest of most windows, at most FREQUENT_PHRASES, in ascending order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            words = find_words(chunk.column("text"))
+            hashes = words.hashes()
+            at = np.flatnonzero(words.windows(hashes, width)[1])
+            if len(at):
+                phrases, counts = np.unique(_smallest_phrases(words, hashes, width)[at], return_counts=True)
+                often = counts >= max(FREQUENT_IN_CHUNK, len(at) / FREQUENT_SHARE)
+                yield pa.record_batch({"phrase": phrases[often].view(np.int64), "n": counts[often]})
+
+    top = (source.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "phrase").limit(FREQUENT_PHRASES).toPandas())
+    return np.sort(top["phrase"].to_numpy(np.int64).view(np.uint64))
+
+
+def _smallest_phrases(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+    """The smallest phrase within the window that starts at each word."""
+    return _sliding_minimum(words.windows(hashes, PHRASE)[0], width - PHRASE + 1)
+
+
+def _deal(width: int, parts: int, frequent: np.ndarray):
     """Deal out the windows of each chunk; of windows that it repeats itself, only the first."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +101,7 @@ def _deal(width: int, parts: int):
             at = np.flatnonzero(whole)
             if not len(at):
                 continue
-            phrase = _sliding_minimum(words.windows(hashes, PHRASE)[0], width - PHRASE + 1)[at]
+            phrase = _smallest_phrases(words, hashes, width)[at]
             text = np.searchsorted(words.first, at, side="right") - 1
             doc, start, window = ids[text], (at - words.first[text]).astype(np.int32), window[at]
             _, first, which = np.unique(window, return_index=True, return_inverse=True)
@@ -85,11 +113,13 @@ def _deal(width: int, parts: int):
             phrase, doc, start = phrase[new], doc[new], start[new]
             joins = np.zeros(len(new), bool)
             joins[1:] = (phrase[1:] == phrase[:-1]) & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1) & (start[1:] % 50_000 != 0)
+            alone = np.isin(phrase, frequent)
+            joins &= ~alone
             cuts = np.append(np.flatnonzero(~joins), len(new))
             stretch = np.zeros(len(cuts) - 1, STRETCH)
             stretch["phrase"], stretch["doc"], stretch["start"], stretch["windows"] = phrase[cuts[:-1]], doc[cuts[:-1]], start[cuts[:-1]], np.diff(cuts)
 
-            part = partition_of(mix(stretch["phrase"]), parts)
+            part = partition_of(mix(np.where(alone, window[new], phrase)[cuts[:-1]]), parts)
             order = np.argsort(part, kind="stable")
             bounds = group_bounds(part[order])
             by_window = np.argsort(np.repeat(part, stretch["windows"]), kind="stable")

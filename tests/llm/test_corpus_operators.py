@@ -97,6 +97,17 @@ def test_removed_passages_match_a_scan_in_order(docs):
     assert all(WORD.findall(laid_out[r.doc_id].kept_text) == r.kept_text.split(" ") for r in got if r.kept_text)
 
 
+def test_windows_around_a_common_line_are_spread(spark):
+    line = "one line that all share"
+    rows = [(n, " ".join([f"a{n}x{i}" for i in range(19)] + [line] + [f"b{n}x{i}" for i in range(19)])) for n in range(400)]
+    docs = spark.createDataFrame([*rows, (400, rows[7][1])], "doc_id long, text string").coalesce(1)
+    frequent = repeats._frequent_phrases(docs, 20)
+    dealt = docs.mapInArrow(repeats._deal(20, 8, frequent), "part int, stretches binary, hashes binary, copies binary")
+    sizes = [r.n for r in dealt.groupBy("part").agg(F.sum(F.length("hashes")).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs.repartition(3)).where("n_removed > 0").collect()} == {400: 43}
+
+
 def test_tokens_round_trip_and_pieces_do_not_matter(docs, monkeypatch):
     coded = tokens.decode(tokens.encode(docs, queries.rank_file()), queries.rank_file()).collect()
     assert all(bytes(r.decoded) == (r.text or "").encode() and len(r.tokens) == 4 * r.n_tokens for r in coded)
