@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tablewright.llm.words import Words, chunks, letter_words, mix
 
 LONGEST = 5
-#: The model is fitted on about so many labelled documents, drawn by their id.
+#: The model is fitted on about so many labelled documents, drawn by their language and id.
 FIT_DOCUMENTS = 20_000
-#: And keeps so many of the most frequent words and n-grams.
+#: And keeps so many words and n-grams, those most frequent within a language.
 FEATURES = 250_000
 
 
@@ -41,11 +41,28 @@ def labelled_sample(docs: DataFrame, most: int, doc_id: str = "doc_id") -> DataF
     return docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1 << 20)) < int((1 << 20) * most / count))
 
 
+def _sample_by_language(docs: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``docs`` (doc_id, text, lang); half of them are shared out evenly, so that no language is missed."""
+    counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    total = sum(counts.values())
+    if total <= most:
+        return docs
+    chances = [(lang, min(1.0, most / 2 / len(counts) / n + most / 2 / total)) for lang, n in counts.items()]
+    drawn = F.broadcast(docs.sparkSession.createDataFrame(chances, "lang string, chance double"))
+    return docs.join(drawn, "lang").where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < F.col("chance") * (1 << 20)).drop("chance")
+
+
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                   documents: int = FIT_DOCUMENTS, features: int = FEATURES) -> LanguageModel:
-    """Learn from the rows with a language; at most ``documents`` of them, about, and ``features`` words and n-grams."""
-    sample = labelled_sample(docs.where(F.col(lang).isNotNull()), documents, doc_id).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    """Learn from the rows with a language; at most ``documents`` of them, about, and ``features`` words and n-grams.
+
+    Every language is drawn from, and its features are kept by their share of its own letters.
+    """
+    labelled = docs.where(F.col(lang).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    sample = _sample_by_language(labelled, documents).select("text", "lang")
+    letters = {r.lang: r.n or 1 for r in sample.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    languages = sorted(letters)
+    share = F.greatest(F.lit(0.0), F.lit(0.0), *(F.col(f"n{i}") / letters[x] for i, x in enumerate(languages)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -60,7 +77,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_i
 
     counted = (sample.mapInArrow(count, "hash long, lang long, n long").groupBy("hash")
                .agg(F.sum("n").alias("total"), *(F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))))
-               .where("total > 1").orderBy(F.desc("total"), "hash").limit(features).drop("total").toPandas())
+               .where("total > 1").orderBy(share.desc(), "hash").limit(features).drop("total").toPandas())
     hashes = counted["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     n = counted.drop(columns="hash").to_numpy(float)[order]

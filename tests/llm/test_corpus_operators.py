@@ -208,6 +208,13 @@ def test_disguised_insults_are_scored(spark):
     assert min(score[1], score[2], score[3]) > 0.5 > max(score[4], score[5])
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the green river", "aa") for i in range(3000)] + [(5000 + i, "schung terung", "bb") for i in range(2)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=100, features=60)
+    got = language.predict_language(spark.createDataFrame([(1, "schung terung"), (2, "green river")], "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "bb", 2: "aa"}
+
+
 @pytest.mark.parametrize("text, hidden", [
     ("you gro55 one", ["gro55"]), ("a grobn17", ["grobn17"]), ("so g r o it is", ["g r o"]), ("oh g r 0 b n 1 k", ["g r 0 b n 1 k"]),
     ("in 1984 or 1 2 3 4", []), ("the green river", []),
