@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import extraction, language, licences, mixture, nearest, quality, repeats, similarity, tokens, toxicity
+from tablewright.llm import collocations, extraction, language, licences, mixture, nearest, quality, repeats, similarity, tokens, toxicity
 from tablewright.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = quality.ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "failed_rules",
                        (~quality.passes(quality.BASE)).alias("base_failed"), quality.passes(quality.CLEAN_PROSE).alias("kept"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
