@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present
+from tablewright.operators.selection import rows_at
 from tablewright.schema import col
 from tablewright.session import reliable_checkpoint
 
@@ -146,15 +147,16 @@ def paginate(df: DataFrame, key: str, kept: DataFrame, page: int, page_size: int
              index_name: str = "index") -> DataFrame:
     """One page of ``kept`` (a filtered ``df``) in key order, with positions in ``df``.
 
-    ``index`` is each page row's 0-based position in the unfiltered table. The
-    page is a top-k plan; the positions of its at most ``page_size`` rows are
-    counted in one aggregation over the key column, without sorting the table.
+    ``index`` is each page row's 0-based position in the unfiltered table. An early
+    page is a top-k plan, a deep one is closed in on by counts, and the positions of its
+    at most ``page_size`` rows are counted in one aggregation over the key column; the
+    table is never sorted.
     ``n_rows`` and ``n_pages`` total the filtered rows.
     """
     if page < 0:
         raise ValueError("page must be >= 0")
     n_rows = kept.count()
-    rows = kept.orderBy(col(key)).offset(page * page_size).limit(page_size)
+    rows = rows_at(kept, [(col(key), True)], page * page_size, (page + 1) * page_size, "__tw_pos", n_rows).drop("__tw_pos")
     keys = [r[0] for r in rows.select(col(key)).collect()]
     if keys:
         counts = df.agg(*[F.count_if(col(key) < F.lit(k)).alias(f"c{i}") for i, k in enumerate(keys)]).first()
@@ -185,18 +187,15 @@ def query_table(df: DataFrame, key: str, values: dict | None = None, ranges: dic
     from tablewright.operators import columns as projection
     from tablewright.operators import filters
 
+    if start < 0 or (end is not None and end < start):
+        raise ValueError(f"bad slice bounds {start}..{end}")
     kept = filters.filter_between(filters.filter_in(df, values or {}), ranges or {})
-    order = []
-    for column, ascending in (sort or {}).items():
-        value = present(column, df.schema[column].dataType)
-        order.append(value.asc_nulls_last() if ascending else value.desc_nulls_last())
-    order.append(col(key).asc())
+    keys = [(present(c, df.schema[c].dataType), ascending) for c, ascending in (sort or {}).items()] + [(col(key), True)]
+    n = kept.count()
+    first, last = min(start, n), n if end is None else min(end, n)
+    shown = [(first, last)] if last - first <= PREVIEW_LIMIT else [(first, first + PREVIEW_EDGE), (last - PREVIEW_EDGE, last)]
+    parts = [rows_at(kept, keys, a, b, "position", n) for a, b in shown]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     chosen = [c for c in (columns or []) if c != key]
-    projected = projection.select_columns(kept, chosen, keep=[key]) if chosen else kept
-    sliced = slice_rows(projected, order, start, end)
-    whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = sliced.withColumn("n_rows", F.count(F.lit(1)).over(whole).cast("long")).withColumn(
-        "__tw_rank", F.row_number().over(Window.orderBy("position")) - 1)
-    shown = (F.col("n_rows") <= PREVIEW_LIMIT) | (F.col("__tw_rank") < PREVIEW_EDGE) | (
-        F.col("__tw_rank") >= F.col("n_rows") - PREVIEW_EDGE)
-    return counted.where(shown).drop("__tw_rank")
+    projected = projection.select_columns(rows, chosen, keep=[key, "position"]) if chosen else rows
+    return projected.withColumn("n_rows", F.lit(last - first).cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.csv_types import SPARK_TYPE, cell_missing, kind_of, type_flags, typed_value
+from tablewright.sources.csv_ranges import csv_records
 from tablewright.sources.upload_csv import header_names
 
 
@@ -34,30 +35,29 @@ def read_parquet(spark: SparkSession, path: str, order_key: str | None = None) -
 def read_csv(spark: SparkSession, path: str, order_key: str | None = "row_index") -> DataFrame:
     """CSV with a header, typed the way the portal types uploads.
 
-    Fields are read as text (quoted fields may span lines; doubled quotes are
-    one quote); missing tokens become NULL. Each column is then integer, float,
-    boolean or text by one aggregation over the whole column, and one projection
-    casts them. Headers are named as in uploads: an empty one by its place, repeats
-    with a suffix. ``order_key`` follows the order of rows in the file. Spark's own ``inferSchema`` differs: it infers dates and turns a
-    column with one ``NA`` into text.
+    Several tasks read one file, though quoted fields may span lines. A folder of part
+    files is one file, whose header stands in the first. Missing tokens become NULL.
+    Each column is then integer, float, boolean or text by one aggregation over the
+    whole column, and one projection casts them. Headers are named as in uploads: an
+    empty one by its place, repeats with a suffix. ``order_key`` is the row's 0-based
+    place in the file. A row with more fields than the header fails the call. Spark's
+    own ``inferSchema`` differs: it infers dates and turns a column with one ``NA`` into text.
     """
-    options = {"escape": '"', "multiLine": True, "inferSchema": False}
-    first = spark.read.csv(path, header=False, **options).first()
+    records = csv_records(spark, path)
+    first = records.where("record_no = 0").first()
     if first is None:
         raise ValueError(f"{path} has no header")
-    names = header_names([name or "" for name in first])
-    # One column too many: only a row with surplus fields fills it.
-    raw = spark.read.schema(", ".join(f"c{i} string" for i in range(len(names) + 1))).csv(path, header=True, **options)
-    if raw.where(f"c{len(names)} is not null").take(1):
-        raise ValueError(f"{path} has rows with more fields than its header")
-    if order_key:
-        raw = raw.withColumn("position", F.monotonically_increasing_id())
-    flags = []
+    names = header_names(first.fields)
+    cells = [F.get("fields", F.lit(i)).alias(f"c{i}") for i in range(len(names))]
+    raw = records.where("record_no > 0").select((F.col("record_no") - 1).alias("position"), F.size("fields").alias("width"), *cells)
+    flags = [F.max("width").alias("widest")]
     for i in range(len(names)):
         c = F.col(f"c{i}")
         flags.append(F.count(F.lit(1)).alias(f"n_{i}"))
         flags += type_flags(c, cell_missing(c), f"_{i}")
     row = raw.agg(*flags).first()
+    if (row["widest"] or 0) > len(names):
+        raise ValueError(f"{path} has rows with more fields than its header")
     out = [F.col("position").alias(order_key)] if order_key else []
     for i, name in enumerate(names):
         c = F.col(f"c{i}")
