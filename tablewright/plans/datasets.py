@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present, value_text
-from tablewright.operators import binning, charts, columns, encode, filters, impute, profile, rows, scale, transform
+from tablewright.operators import binning, charts, columns, duplicates, encode, features, filters, impute, labels, profile, rows, scale, transform
 from tablewright.operators.binning import Range
 from tablewright.operators.fit import numeric_stats
 from tablewright.operators.quantiles import exact_quantiles
@@ -614,6 +614,29 @@ def feature_matrix(spark, data_dir):
     return scaled.select(KEY, F.inline(F.concat(F.array(*numeric), indicators)))
 
 
+def drop_repeated_rows(spark, data_dir):
+    """The first row of each set of repeated ones, and how many rows the set has."""
+    return duplicates.drop_repeated_rows(load(spark, data_dir), KEY).select(KEY, "n_rows")
+
+
+def split_for_training(spark, data_dir):
+    """A fifth of the distinct rows of each species for tests, the rest for training."""
+    return duplicates.split_rows(load(spark, data_dir), KEY, "species").select(KEY, "split")
+
+
+def suggest_label_fixes(spark, data_dir):
+    """Labels that differ from a more common spelling in case, white space or Unicode form only."""
+    return labels.suggest_label_fixes(load(spark, data_dir), ["species", "site", "collected_on", "stem_height", "grade", "notes"])
+
+
+def prepare_new_rows(spark, data_dir):
+    """Fit features on verified rows, store them, and prepare all other rows from what is stored."""
+    folder = output_path(spark, "fitted_features", data_dir)
+    df = load(spark, data_dir)
+    features.fit_features(df.where("verified"), folder, MEASUREMENTS, coded="site", target="flowering", shared="species")
+    return features.apply_features(spark, df.where("not coalesce(verified, false)"), folder, KEY, coded="site", shared="species")
+
+
 def save_dataset(spark, data_dir):
     """Save the dataset as a new version and read it back."""
     target = output_path(spark, "saved_specimens", data_dir)

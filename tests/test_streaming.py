@@ -58,6 +58,27 @@ def test_stream_ingest_equals_batch_after_restarts(spark, data_root, tmp_path):
     assert got == want
 
 
+def test_a_late_claim_on_a_stored_name_is_refused(spark, data_root, tmp_path):
+    from tablewright.plans import uploads
+    from tablewright.sources.tables import read_table
+
+    accounts = read_table(spark, f"{data_root}/sf0.001", "accounts").withColumn("db_count", F.lit(0))
+    catalog = read_table(spark, f"{data_root}/sf0.001", "dataset_catalog").limit(0)
+    user = accounts.first().id
+    # Requests made up for the test: the second comes in later, but was received earlier.
+    made = [(1, "2023-05-02", "a,b\n1,2\n"), (2, "2023-05-01", "c\n9\n")]
+    files = spark.createDataFrame([(i, user, "plants.csv", "text/csv", 9, at, body) for i, at, body in made],
+                                  "upload_id long, user_id long, file_name string, content_type string, content_length long, received_at string, body string"
+                                  ).withColumn("received_at", F.to_timestamp_ntz("received_at"))
+    out = f"file://{tmp_path}/out"
+    uploads.ingest(spark, files.where("upload_id = 1"), accounts, catalog, out)
+    for _ in range(2):
+        assert [r.upload_id for r in uploads.ingest(spark, files, accounts, catalog, out).collect()] == [1]
+        refused = load_table(spark, f"{out}/quarantine").collect()
+        assert [(r.upload_id, r.reason) for r in refused] == [(2, "exists")]
+        assert spark.read.parquet(f"{out}/tables/plants_{user}").drop("row_index").collect() == [(1, 2)]
+
+
 def test_streams_read_folders_and_resume(spark, data_root, tmp_path):
     data_dir = f"file://{tmp_path}/tables"
     rows = spark.read.parquet(f"{data_root}/sf0.001/specimens.parquet")
