@@ -2,8 +2,8 @@
 
 Edges are fitted by one aggregation (min and max, or exact quantiles) and
 applied as literal comparisons, so a bin number is ``sum(edge <= x)`` inside
-whole-stage codegen. k-means iterates over the value counts of the column,
-which are cached once; each round is one small aggregation returning k rows.
+whole-stage codegen. k-means works on sums over ranges of values, which are cut
+finer only where clusters meet.
 
 Binning refuses a column with missing values, and moves the binned column to
 the end of the table, as the portal does.
@@ -11,8 +11,10 @@ the end of the table, as the portal does.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ REL_TOL = 1e-5
 MIN_WIDTH = 1e-8
 KMEANS_MAX_ROUNDS = 300
 KMEANS_TOL = 1e-4
+# A range of values is cut into so many cells of equal width.
+CELLS = 1024
 
 
 def _check(df: DataFrame, column: str, n_bins: int | None = None, need_rows: bool = True) -> dict:
@@ -106,36 +110,52 @@ def bin_quantile(df: DataFrame, column: str, n_bins: int, approx: bool = False)
     return _move_to_end(df, column, _bin_of(col(column).cast("double"), inner))
 
 
+def _cells(counts: DataFrame, ranges: list[tuple[float, float]]) -> np.ndarray:
+    """Cut value ranges into cells: a row per cell that holds values, with its least and greatest value, their number and sum."""
+    place = F.lit(None).cast("long")
+    for i, (lo, hi) in enumerate(ranges):
+        cell = F.least(F.floor((F.col("x") - lo) / (hi - lo) * CELLS), F.lit(CELLS - 1)) + i * CELLS
+        place = F.when(F.col("x").between(lo, hi), cell).otherwise(place)
+    rows = counts.withColumn("cell", place).where("cell is not null").groupBy("cell").agg(
+        F.min("x"), F.max("x"), F.sum("w").cast("double"), F.sum(F.col("x") * F.col("w"))).drop("cell").collect()
+    return np.array([tuple(r) for r in rows]).reshape(-1, 4)
+
+
 def kmeans_centres(df: DataFrame, column: str, n_bins: int, stats: dict) -> list[float]:
-    """One-dimensional Lloyd k-means seeded at the midpoints of the equal-width bins."""
+    """One-dimensional Lloyd k-means seeded at the midpoints of the equal-width bins.
+
+    Rounds work on cells of neighbouring values with their sums. Only a cell whose least
+    and greatest value are nearest to different centres is looked at again and cut into
+    smaller ones, so most rounds run without a Spark job, and every value counts exactly.
+    """
     lo, hi, var = stats["min"], stats["max"], stats["var"] or 0.0
+    if math.isinf(hi - lo):
+        raise ValueError(f"column {column!r} has infinite values, which have no mean")
     edges = uniform_edges(lo, hi, n_bins)
-    centres = [(a + b) / 2 for a, b in zip(edges, edges[1:])]
+    centres = np.array([(a + b) / 2 for a, b in zip(edges, edges[1:])])
     counts = (
         df.groupBy(col(column).cast("double").alias("x")).agg(F.count(F.lit(1)).alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+    def nearest(x: np.ndarray) -> np.ndarray:
+        return np.abs(x[:, None] - centres[None, :]).argmin(axis=1)
+
     try:
-        tol = KMEANS_TOL * var
+        cells = _cells(counts, [(lo, hi)])
         for _ in range(KMEANS_MAX_ROUNDS):
-            nearest = F.lit(0)
-            best = F.abs(F.col("x") - F.lit(centres[0]))
-            for j, c in enumerate(centres[1:], start=1):
-                d = F.abs(F.col("x") - F.lit(c))
-                nearest = F.when(d < best, F.lit(j)).otherwise(nearest)
-                best = F.least(best, d)
-            sums = counts.groupBy(nearest.alias("j")).agg(
-                F.sum(F.col("x") * F.col("w")).alias("sx"), F.sum("w").alias("sw")).collect()
-            moved = list(centres)
-            for r in sums:
-                moved[r["j"]] = r["sx"] / r["sw"]
-            shift = sum((a - b) ** 2 for a, b in zip(moved, centres))
+            while (split := nearest(cells[:, 0]) != nearest(cells[:, 1])).any():
+                cells = np.concatenate([cells[~split], _cells(counts, [(r[0], r[1]) for r in cells[split].tolist()])])
+            own = nearest(cells[:, 0])
+            weight = np.bincount(own, cells[:, 2], n_bins)
+            moved = np.where(weight > 0, np.bincount(own, cells[:, 3], n_bins) / np.maximum(weight, 1), centres)
+            shift = float(((moved - centres) ** 2).sum())
             centres = moved
-            if shift <= tol:
+            if shift <= KMEANS_TOL * var:
                 break
     finally:
         counts.unpersist()
-    return sorted(centres)
+    return sorted(centres.tolist())
 
 
 def bin_kmeans(df: DataFrame, column: str, n_bins: int) -> DataFrame:

@@ -53,3 +53,24 @@ def test_uploads_are_cleaned_from_their_own_values(spark):
     assert {k[2] for k in got if k[0] == 1} == {"a", "b"} and {k[1] for k in got if k[0] == 1} == {0, 2, 3, 4}
     assert got[1, 3, "a"] == (2.0, None, True) and got[1, 2, "b"] == (None, "y", True) and got[1, 0, "b"] == (None, "x", False)
     assert got[3, 0, "d"] == (None, "true", False) and got[2, 0, "a"] == (1.5, None, False)
+
+
+def test_kmeans_over_cells_equals_rounds_over_all_values(spark):
+    import numpy as np
+
+    from tablewright.operators import binning
+
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(0, 1, 3000), rng.normal(1.5, 0.2, 3000), [1e6, -40.0], np.full(500, 0.75)])
+    df = spark.createDataFrame([(float(v),) for v in x], "x double")
+    for k in (2, 5):
+        centres = np.linspace(x.min(), x.max(), k + 1)
+        centres = (centres[1:] + centres[:-1]) / 2
+        for _ in range(300):
+            own = np.abs(x[:, None] - centres).argmin(axis=1)
+            moved = np.array([x[own == j].mean() if (own == j).any() else centres[j] for j in range(k)])
+            shift, centres = ((moved - centres) ** 2).sum(), moved
+            if shift <= 1e-4 * x.var():
+                break
+        got = binning.kmeans_centres(df, "x", k, {"min": x.min().item(), "max": x.max().item(), "var": x.var().item()})
+        assert np.allclose(got, centres, rtol=1e-9)
