@@ -4,20 +4,20 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Every link is found, and no pair is made of documents that links
 already join, so groups of copies cost in proportion to their members.
 
-1. Each document's shingle hashes go to inverted lists, packed and dealt by hash.
-   A list with one document cannot support a link. The others report back, so a
-   document knows which of its shingles anyone shares, and how rare each is.
-   The most frequent shingles are found first, and are known everywhere without
-   being dealt, so that no list grows with a phrase that every document holds.
-2. A linked pair shares at least ``threshold`` of either set. Documents with fewer
-   shared shingles are done. The others must meet a partner in their few rarest
-   shared shingles: these tie documents into small families of candidates.
-3. Within a family, a document's partners are searched by DivideSkip: its short
-   inverted lists are merged by a heap, and candidates that appear there often
-   enough are looked up in its long lists by binary search, until they reach the
-   required overlap or cannot. Large families are divided again by the sizes of
-   their sets, as two sets need the more shared shingles the larger both are, and
-   what remains large is searched in blocks, by a bounded number of members at a time.
+1. With all shingles in one order, by hash, two sets that link share several of the
+   first ones of each. Only these go to inverted lists, packed and dealt by hash. A
+   list with one document cannot support a link. The others report back, so a document
+   knows which of its first shingles anyone shares, and how rare each is. The most
+   frequent shingles come last in the order, are found beforehand and known everywhere,
+   so that no list grows with a phrase that every document holds.
+2. Documents with too few shared shingles are done. The others must meet a partner in
+   the rarest of them: these tie documents into small families of candidates, whose
+   whole sets are read from the texts again.
+3. Within a family, sketches of the sets bound how much two of them can share, many
+   pairs at a time. What remains is searched by DivideSkip: a set's short inverted lists
+   are merged by a heap, and candidates that appear there often enough are looked up in
+   its long lists by binary search, until they reach the required overlap or cannot.
+   Large families are searched in blocks.
 """
 
 from __future__ import annotations
@@ -42,9 +42,11 @@ from tablewright.session import reliable_checkpoint
 FREQUENT_SHINGLES = 1 << 17
 FREQUENT_IN_CHUNK = 16
 #: Shingles of a family that one task searches.
-BLOCK_SHINGLES = 250_000
-#: Each class of set sizes begins at so many times the least size of the one before.
-SIZE_STEP = 1.02
+BLOCK_SHINGLES = 2_000_000
+#: Documents of families are marked in a table of so many places, known to all tasks.
+MARKS = 1 << 23
+#: Keys that leave a task together, sets compared with a block at once, and candidates searched together.
+KEYS_PER_BATCH, ROWS_AT_ONCE, CANDIDATES_AT_ONCE = 1 << 18, 256, 32
 _POSTINGS = "part int, tokens binary, members binary, counts binary, doc_id long, size long, print binary"
 _REPLIES = "part int, tokens binary, members binary, counts binary, weights binary, doc_id long, size long, print binary"
 _SHARED = "doc_id long, size long, print binary, tokens binary, weights binary"
@@ -65,15 +67,16 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80, text
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     frequent = _frequent_shingles(source, width)
     parts = partition_count(docs)
-    lists = source.mapInArrow(_deal(width, parts, *frequent), _POSTINGS).repartitionById(parts, F.col("part"))
+    lists = source.mapInArrow(_deal(width, threshold, parts, *frequent), _POSTINGS).repartitionById(parts, F.col("part"))
     replies = lists.mapInArrow(_report_shared(parts), _REPLIES).repartitionById(parts, F.col("part"))
     shared = reliable_checkpoint(replies.mapInArrow(_collect_shared(threshold), _SHARED))
 
     # Equal sets are one member from here on, named by their smallest document.
     sets = shared.where("size > 0").groupBy("size", "print").agg(F.min("doc_id").alias("first_id"))
     members = shared.where("tokens is not null").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = _links(members, threshold)
-    found = connected_components(links)
+    families = reliable_checkpoint(_families(members, threshold))
+    grouped = reliable_checkpoint(_whole_sets(source, families, width).join(families, "doc_id"))
+    found = connected_components(_links(grouped, threshold))
     labelled = sets.join(found, sets.first_id == found.node, "left").select(
         F.col("size").alias("set_size"), F.col("print").alias("set_print"), F.coalesce("component", "first_id").alias("label"))
     return shared.select("doc_id", "size", "print").join(
@@ -94,6 +97,16 @@ def shingle_sets(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return out
 
 
+def _slack(size, threshold: int):
+    """How many of its shingles a set can lack in a partner; works on arrays, too."""
+    return size * (100 - threshold) // 100
+
+
+def _shared_first(size: int, threshold: int) -> int:
+    """How many shingles a set shares with any partner among the first ``2 * slack + 1`` of each."""
+    return 1 + _slack(-(-size * threshold // 100), threshold)
+
+
 def _frequent_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most documents share, at most FREQUENT_SHINGLES, in ascending order, and their counts."""
 
@@ -110,8 +123,8 @@ def _frequent_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.nd
     return tokens[order], top["n"].to_numpy(np.int64)[order]
 
 
-def _deal(width: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
-    """Send each document's shingles to the inverted lists of their partition, and its own card along."""
+def _deal(width: int, threshold: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
+    """Send each document's first shingles to the inverted lists of their partition, and its own card along."""
     weight = np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +137,13 @@ def _deal(width: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
             if len(frequent):
                 at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                 known = frequent[at] == tokens
+            else:
+                at = np.zeros(len(tokens), np.int64)
+            # In the common order, frequent shingles are last; sets are in the order of hashes already.
+            order = np.lexsort((known, owner))
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            order = order[place <= 2 * _slack(sizes, threshold)[owner]]
+            tokens, owner, known, at = tokens[order], owner[order], known[order], at[order]
             bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[known], minlength=len(sets)))])
             card_tokens = binary_column(tokens[known], bounds)
             card_weights = binary_column(weight[at[known]] if known.any() else weight[:0], bounds)
@@ -131,7 +151,8 @@ def _deal(width: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
             yield _batch(part=_home(ids, parts), tokens=card_tokens, counts=card_weights, doc_id=ids, size=sizes, print=prints)
 
             tokens, owner = tokens[~known], owner[~known]
-            part = partition_of(tokens, parts)
+            # The first shingles have small hashes, so another hash deals them out.
+            part = partition_of(mix(tokens), parts)
             order = np.argsort(part, kind="stable")
             cuts = group_bounds(part[order])
             rows = []
@@ -197,7 +218,7 @@ def _report_shared(parts: int):
 
 
 def _collect_shared(threshold: int):
-    """A row per document; those with enough shared shingles to have a partner keep them, with their weights."""
+    """A row per document; those with enough shared ones among their first shingles to have a partner keep these, with their weights."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cards: dict[int, tuple] = {}
@@ -218,7 +239,7 @@ def _collect_shared(threshold: int):
         rows = []
         for doc_id, a, b in zip(ids.tolist(), starts.tolist(), ends.tolist()):
             size, mark, packed, known = cards[doc_id]
-            enough = size > 0 and 100 * (b - a + len(packed) // 8) >= threshold * size
+            enough = size > 0 and b - a + len(packed) // 8 >= _shared_first(size, threshold)
             rows.append((doc_id, size, mark, *((packed + token[a:b].tobytes(), known + weight[a:b].tobytes()) if enough else (None, None))))
         for at in range(0, len(rows), 10_000):
             columns = zip(*rows[at : at + 10_000])
@@ -228,90 +249,61 @@ def _collect_shared(threshold: int):
     return collect
 
 
-def _links(members: DataFrame, threshold: int) -> DataFrame:
-    """Links ``(a, b)`` enough to join all members that a chain of similar sets joins."""
-    grouped = reliable_checkpoint(members.select("doc_id", "size", "tokens").join(_families(members, threshold), "doc_id"))
-
-    # First only each family's smallest document searches; in most families that joins them all.
-    first = reliable_checkpoint(_search(grouped.withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = family")), threshold))
-    joined = first.select(F.col("a").alias("doc_id"), F.lit(True).alias("joined")).distinct()
-    rest = grouped.join(joined, "doc_id", "left").withColumn("asks", F.expr("joined is null and doc_id != family"))
-    open_families = rest.where("asks").select("family").distinct()
-    rest = rest.join(open_families, "family", "left_semi").withColumn("label", F.expr("if(asks, doc_id, family)"))
-    large = reliable_checkpoint(_large_families(grouped))
-    if large.isEmpty():
-        return first.unionAll(_search(rest, threshold))
-    small = rest.join(F.broadcast(large), "family", "left_anti")
-    apart = rest.join(F.broadcast(large), "family", "left_semi").select("doc_id")
-    return first.unionAll(_search(small, threshold)).unionAll(_links_by_size(members.join(apart, "doc_id", "left_semi"), first, threshold))
-
-
-def _links_by_size(members: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
-    """Links between the members of large families, divided further by the sizes of sets; ``known`` holds links found before."""
-    grouped = reliable_checkpoint(members.select("doc_id", "size", "tokens").join(_families(members, threshold, by_size=True), "doc_id"))
-
-    # What a common template joins, it joins to the smallest set first.
-    large = reliable_checkpoint(_large_families(grouped))
-    hubs = large.select("family", F.col("smallest.doc_id").alias("hub"))
-    asking = grouped.join(F.broadcast(hubs), "family").withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = hub"))
-    found = reliable_checkpoint(_search(asking, threshold))
-    labels = connected_components(known.unionAll(found))
-    hubs = hubs.join(labels, F.col("hub") == F.col("node"), "left").select("family", F.coalesce("component", "hub").alias("hub_label"))
-    rest = (grouped.join(labels.withColumnsRenamed({"node": "doc_id"}), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
-            .join(F.broadcast(hubs), "family", "left").withColumn("asks", F.expr("hub_label is null or label != hub_label")))
-    return found.unionAll(_search(rest, threshold))
-
-
-def _families(members: DataFrame, threshold: int, by_size: bool = False) -> DataFrame:
+def _families(members: DataFrame, threshold: int) -> DataFrame:
     """Group members that may have a partner: ``(doc_id, family)``, the latter being the smallest id of the group.
 
-    Sets of sizes x and y link when they share t / (1 + t) * (x + y) shingles, for a
-    threshold t. They then meet in the rarest ones that either can miss. The smaller set
-    can miss fewest. With ``by_size``, sets meet under their two classes of size, so that
-    each pair of classes has its own bound.
+    A member shares some of its first shingles with any partner, so they meet in the rarest ones that it can miss.
     """
-    share = threshold / (100 + threshold)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, keys, held = [], [], 0
         for batch in batches:
-            ids, keys, smaller = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
             for doc_id, size, tokens, weights in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "size", "tokens", "weights"))):
                 token, weight = np.frombuffer(tokens, np.uint64), np.frombuffer(weights, np.uint32)
-                token = token[np.lexsort((token, weight))]
-                least = math.ceil(size * threshold / 100)
-                if by_size:
-                    own = _size_class(size)
-                    found = []
-                    for other in range(_size_class(least), _size_class(size * 100 // threshold) + 1):
-                        needed = max(least, math.ceil(share * (size + SIZE_STEP**other) - 1e-6))
-                        pair = np.uint64(min(own, other) << 32 | max(own, other))
-                        found.append(mix(token[: max(0, len(token) - needed + 1)] ^ mix(np.array([pair]))))
-                    key = np.concatenate(found)
-                    first = len(key)
-                else:
-                    key = token[: len(token) - least + 1]
-                    first = len(token) - math.ceil(2 * share * size - 1e-6) + 1
-                ids.append(np.full(len(key), doc_id))
-                keys.append(key)
-                smaller.append(np.arange(len(key)) < first)
-            yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids), "smaller": np.concatenate(smaller)})
-
-    keys = members.select("doc_id", "size", "tokens", "weights").mapInArrow(rarest, "token long, doc_id long, smaller boolean")
-    hubs = (keys.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.max("smaller").alias("met"))
-            .where("hub < last and met").select("token", "hub"))
+                keys.append(token[np.lexsort((token, weight))][: len(token) - _shared_first(size, threshold) + 1])
+                ids.append(np.full(len(keys[-1]), doc_id))
+                held += len(keys[-1])
+                if held >= KEYS_PER_BATCH:
+                    yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids)})
+                    ids, keys, held = [], [], 0
+        if held:
+            yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids)})
+
+    keys = reliable_checkpoint(members.select("doc_id", "size", "tokens", "weights").mapInArrow(rarest, "token long, doc_id long"))
+    hubs = keys.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("token", "hub")
     families = connected_components(keys.join(hubs, "token").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     return families.withColumnsRenamed({"node": "doc_id", "component": "family"})
 
 
-def _size_class(size: int) -> int:
-    """The class of a set's size; the least size of class c is SIZE_STEP to the power of c."""
-    return math.floor(math.log(max(size, 1)) / math.log(SIZE_STEP) + 1e-9)
+def _whole_sets(source: DataFrame, families: DataFrame, width: int) -> DataFrame:
+    """The shingles of the documents in families, and of a few others that share a mark with one: ``(doc_id, size, tokens)``."""
+    places = families.select(F.pmod("doc_id", F.lit(MARKS)).cast("int").alias("place")).distinct().toPandas()["place"]
+    marks = np.zeros(MARKS, bool)
+    marks[places.to_numpy(np.int64)] = True
+    marks = np.packbits(marks)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(marks).view(bool)
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for chunk in chunks([batch.filter(pa.array(marked[ids % MARKS]))], "text"):
+                sets = shingle_sets(chunk, width)
+                yield pa.record_batch({"doc_id": chunk.column("doc_id"), "size": np.array([len(s) for s in sets], np.int64),
+                                       "tokens": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-def _large_families(grouped: DataFrame) -> DataFrame:
-    """The families too large for one task, few enough to be known everywhere, and the smallest set of each."""
-    return (grouped.groupBy("family").agg(F.sum("size").alias("shingles"), F.min(F.struct("size", "doc_id")).alias("smallest"))
-            .where(F.col("shingles") > BLOCK_SHINGLES).select("family", "smallest"))
+    sets = source.mapInArrow(read, "doc_id long, size long, tokens binary")
+    return sets.where("size > 0")
+
+
+def _links(grouped: DataFrame, threshold: int) -> DataFrame:
+    """Links ``(a, b)`` enough to join all members that a chain of similar sets joins."""
+    # First only each family's smallest document searches; in most families that joins them all.
+    first = reliable_checkpoint(_search(grouped.withColumn("label", F.col("doc_id")).withColumn("asks", F.expr("doc_id = family")), threshold))
+    joined = first.select(F.col("a").alias("doc_id"), F.lit(True).alias("joined")).distinct()
+    rest = grouped.join(joined, "doc_id", "left").withColumn("asks", F.expr("joined is null and doc_id != family"))
+    open_families = rest.where("asks").select("family").distinct()
+    rest = rest.join(open_families, "family", "left_semi").withColumn("label", F.expr("if(asks, doc_id, family)"))
+    return first.unionAll(_search(rest, threshold))
 
 
 def _search(grouped: DataFrame, threshold: int) -> DataFrame:
@@ -333,15 +325,25 @@ def _blocks(grouped: DataFrame) -> DataFrame:
                     F.expr("own_block = place.block").alias("listed"), "tokens"))
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of signs per set: whether an even or odd number of its shingles falls on each place.
+
+    Two rows differ in no more places than the sets have shingles that only one of them holds.
+    """
+    bits = min(12, max(6, int(2 * sum(map(len, sets)) / len(sets)).bit_length()))
+    counts = np.zeros((len(sets), 1 << bits), np.float32)
+    for row, tokens in zip(counts, sets):
+        row += np.bincount((tokens >> np.uint64(20)).astype(np.int64) & ((1 << bits) - 1), minlength=1 << bits) % 2
+    return 1 - 2 * counts
+
+
 def _search_block(threshold: int):
     def search(block: pa.Table) -> pa.Table:
-        ids, sizes, labels, asks, listed = (block.column(c).to_pylist() for c in ("doc_id", "size", "label", "asks", "listed"))
-        sets = [np.frombuffer(t, np.uint64).tolist() for t in block.column("tokens").to_pylist()]
-        lists: dict[int, list[int]] = {}
-        for i, tokens in enumerate(sets):
-            if listed[i]:
-                for t in tokens:
-                    lists.setdefault(t, []).append(i)
+        ids, labels = (block.column(c).to_pylist() for c in ("doc_id", "label"))
+        sizes = block.column("size").to_numpy()
+        sets = [np.frombuffer(t, np.uint64) for t in block.column("tokens").to_pylist()]
+        asking, listed = (np.flatnonzero(block.column(c).to_numpy()) for c in ("asks", "listed"))
+        signs = _sketches(sets)
         above: dict[int, int] = {}
 
         def top(x: int) -> int:
@@ -350,24 +352,33 @@ def _search_block(threshold: int):
             return x
 
         links = []
-        for i in range(len(ids)):
-            if not asks[i]:
-                continue
-            for j, overlap in overlapping(sets[i], math.ceil(sizes[i] * threshold / 100), lists, lambda j: top(labels[j]) != top(labels[i])):
-                if 100 * overlap >= threshold * (sizes[i] + sizes[j] - overlap):
-                    links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
-                    a, b = sorted((top(labels[i]), top(labels[j])))
-                    above[b] = a
+        for at in range(0, len(asking), ROWS_AT_ONCE):
+            some = asking[at : at + ROWS_AT_ONCE]
+            apart = (signs.shape[1] - signs[some] @ signs[listed].T) / 2
+            near = (100 + threshold) * apart <= (100 - threshold) * (sizes[some][:, None] + sizes[listed][None, :])
+            for i, row in zip(some.tolist(), near):
+                candidates = listed[row].tolist()
+                while candidates := [j for j in candidates if top(labels[j]) != top(labels[i])]:
+                    # One of each group that links have joined so far is enough at a time.
+                    turn = list({top(labels[j]): j for j in reversed(candidates)}.values())[:CANDIDATES_AT_ONCE]
+                    lists: dict[int, list[int]] = {}
+                    for j in sorted(turn):
+                        for t in sets[j].tolist():
+                            lists.setdefault(t, []).append(j)
+                    for j, overlap in overlapping(sets[i].tolist(), math.ceil(sizes[i] * threshold / 100), lists):
+                        if 100 * overlap >= threshold * (sizes[i] + sizes[j] - overlap):
+                            links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                            a, b = sorted((top(labels[i]), top(labels[j])))
+                            above[b] = a
+                    tried = set(turn)
+                    candidates = [j for j in candidates if j not in tried]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return search
 
 
-def overlapping(tokens: list[int], least: int, lists: dict[int, list[int]], wanted) -> Iterator[tuple[int, int]]:
-    """DivideSkip: members of at least ``least`` of the query's inverted lists, with the number of lists.
-
-    ``wanted`` is asked before a candidate is looked up in the long lists.
-    """
+def overlapping(tokens: list[int], least: int, lists: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
+    """DivideSkip: members of at least ``least`` of the query's inverted lists, with the number of lists."""
     own = sorted((lists[t] for t in tokens if t in lists), key=len)
     if len(own) < least or not own:
         return
@@ -375,7 +386,7 @@ def overlapping(tokens: list[int], least: int, lists: dict[int, list[int]], want
     short, long = own[: len(own) - aside], own[len(own) - aside :]
     for j, run in groupby(heapq.merge(*short)):
         count = sum(1 for _ in run)
-        if count < least - aside or not wanted(j):
+        if count < least - aside:
             continue
         for k, postings in enumerate(long):
             if count + aside - k < least:
