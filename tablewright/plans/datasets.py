@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present, value_text
-from tablewright.operators import binning, charts, columns, duplicates, encode, features, filters, impute, labels, profile, rows, scale, transform
+from tablewright.operators import binning, charts, columns, duplicates, encode, features, file_profiles, filters, impute, labels, profile, rows, scale, transform
 from tablewright.operators.binning import Range
 from tablewright.operators.fit import numeric_stats
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.schema import CATEGORICAL, col, data_fields
 from tablewright.session import output_path
 from tablewright.sources.sinks import csv_lines, load_table, save_table, write_csv_lines
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, table_path
 
 DATASET = "specimens"
 KEY = "row_index"
@@ -293,6 +293,12 @@ def missing_value_report(spark, data_dir):
     return per_column.unionByName(overall)
 
 
+def growing_table_profile(spark, data_dir):
+    """Gaps and summary statistics of every column; a rerun reads only data files that came since."""
+    store = output_path(spark, "file_profiles", data_dir)
+    return file_profiles.refresh_profile(spark, table_path(data_dir, DATASET), store, KEY)
+
+
 def missing_report_working_copy(spark, data_dir):
     """Missing report of a copy without notes and unnamed_16, which are listed as deleted."""
     original = load(spark, data_dir)
