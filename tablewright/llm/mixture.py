@@ -4,6 +4,7 @@ A source whose target is r times its size gives floor(r) whole copies of every
 document. For the rest, each document draws random odds and is ranked by these
 divided by its inclusion odds, which the remaining fraction of its source sets.
 The lowest ranks are taken until their words fill what the target leaves open.
+Documents of one source have the same inclusion odds, so among them chance alone decides.
 """
 
 from __future__ import annotations

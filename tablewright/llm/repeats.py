@@ -1,13 +1,11 @@
-"""Passages that repeat across a corpus, found by relative Lempel-Ziv factoring.
-
-A document is read as a chain of factors, each a copy of an earlier passage. The
-reference is the whole corpus before it, cut into blocks that are indexed apart:
-a block holds the word windows whose smallest inner phrase hashes to it, so copies
-of a window always meet in one block, whatever surrounds them. Windows around a
-phrase that very many hold are dealt by their own hash instead. A factor grows
-while its next window continues the same earlier passage. Every window is looked
-up by itself, those at the boundaries between factors too, so the words that
-factors cover are exactly those of repeated windows.
+"""Passages that repeat across a corpus, and the earlier passages that they copy.
+
+A word is removed if a window of words around it also starts earlier. Windows meet
+by hash, 64 bits a window: a block of the corpus holds the windows whose smallest
+inner phrase hashes to it, so copies of a window always come together, whatever
+surrounds them. Windows around a phrase that very many hold are dealt by their own
+hash instead. Windows that continue one earlier passage are then chained to factors,
+as in relative Lempel-Ziv parsing, which tell where a removed passage comes from.
 """
 
 from __future__ import annotations
