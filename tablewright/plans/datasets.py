@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present, value_text
-from tablewright.operators import binning, charts, columns, duplicates, encode, features, file_profiles, filters, impute, labels, profile, rows, scale, transform
+from tablewright.operators import binning, charts, columns, duplicates, encode, features, file_profiles, filters, impute, labels, profile, rows, scale, transform, value_dictionary
 from tablewright.operators.binning import Range
 from tablewright.operators.fit import numeric_stats
 from tablewright.operators.quantiles import exact_quantiles
@@ -382,6 +382,14 @@ def search_values(spark, data_dir):
     return filters.search_values(load(spark, data_dir), "species", KEY, prefix="florix-r")
 
 
+def search_value_dictionary(spark, data_dir):
+    """Store a dictionary of all text columns, and find species values starting with 'florix-r' in it."""
+    folder = output_path(spark, "value_dictionary", data_dir)
+    df = load(spark, data_dir)
+    value_dictionary.store_value_dictionary(df, ["species", "site", "grade", "notes"], KEY, folder)
+    return value_dictionary.search_dictionary(spark, folder, "species", "florix-r")
+
+
 def search_values_regex(spark, data_dir):
     """Species values matching 'florix-(alba|rosé)' at the start, ignoring case."""
     return filters.search_values(load(spark, data_dir), "species", KEY, pattern="florix-(alba|rosé)")
