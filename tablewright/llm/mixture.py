@@ -2,9 +2,9 @@
 
 A source whose target is r times its size gives floor(r) whole copies of every
 document. For the rest, each document draws random odds and is ranked by these
-divided by its inclusion odds, which the remaining fraction of its source sets.
-The lowest ranks are taken until their words fill what the target leaves open.
-Documents of one source have the same inclusion odds, so among them chance alone decides.
+divided by its inclusion odds. Those are the odds of the fraction that its source
+has left, raised for documents longer than the source's mean and lowered for shorter
+ones. The lowest ranks are taken until their words fill what the target leaves open.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ BINS = 1 << 14
 BROADCAST_SOURCES = 100_000
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 7,
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 7, length_power: float = 0.5,
                 text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """Add to each document how often a mix of the corpus's own size takes it.
 
@@ -29,6 +29,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     that leaves over is shared again by weight. Words are runs of anything but ASCII
     white space; a null text has none.
 
+    Inclusion odds grow with a document's words to the power ``length_power``: long
+    documents, which are rare and teach long contexts, are taken once more sooner than
+    short ones. With 0 all documents of a source have the same odds.
+
     Adds ``size``, ``source_size``, ``target`` (of the source), ``copies`` and
     ``taken`` (``copies * size``), replacing columns of these names. All rows stay.
     Draws depend on seed, id and text alone: runs agree, and repeated rows are taken
@@ -38,13 +42,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     size = F.coalesce(F.regexp_count(F.col(text), F.lit("[^ \\t\\n\\x0B\\f\\r]+")), F.lit(0)).cast("long")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11)
     narrow = reliable_checkpoint(docs.select(F.col(source).alias("of"), size.alias("size"), draw.alias("draw")))
-    totals = _targets(narrow.groupBy("of").agg(F.sum("size").alias("source_size")), weights, most)
-    cuts = reliable_checkpoint(_cuts(narrow, reliable_checkpoint(totals)))
+    sources = narrow.groupBy("of").agg(F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size"))
+    cuts = reliable_checkpoint(_cuts(narrow, reliable_checkpoint(_targets(sources, weights, most)), length_power))
     few = cuts.count() <= BROADCAST_SOURCES
-    cuts = cuts.withColumnsRenamed({"of": "_of", "whole": "_whole", "cut": "_cut"})
+    cuts = cuts.withColumnsRenamed({"of": "_of", "whole": "_whole", "odds": "_odds", "cut": "_cut"})
     cuts = F.broadcast(cuts) if few else cuts
     joined = docs.withColumns({"size": size, "_draw": draw}).join(cuts, F.col(source).eqNullSafe(F.col("_of")), "left")
-    copies = F.col("_whole") + F.when(F.col("_draw") <= F.col("_cut"), 1).otherwise(0)
+    place = F.struct(_rank(F.col("_draw"), size, F.col("_odds"), length_power).alias("rank"), F.col("_draw").alias("draw"))
+    copies = F.col("_whole") + F.when((size > 0) & (place <= F.col("_cut")), 1).otherwise(0)
     return joined.withColumn("copies", copies.cast("int")).select(
         *docs.columns, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -65,34 +70,40 @@ def _targets(sources: DataFrame, weights: tuple[int, ...], most: int) -> DataFra
             .withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(F.sum(most * F.col("source_size")).over(before), F.lit(0)))
                         / F.sum("weight").over(onward))
             .withColumn("common", F.min(F.when(F.col("full_at") >= F.col("level"), F.struct("full_at", "level"))).over(everything)["level"])
-            .select("of", "source_size", F.coalesce(F.least("full_at", "common"), F.col("full_at")).alias("level"), "weight")
-            .select("of", "source_size", (F.col("level") * F.col("weight")).alias("target")))
+            .select("of", "source_size", "mean_size", F.coalesce(F.least("full_at", "common"), F.col("full_at")).alias("level"), "weight")
+            .select("of", "source_size", "mean_size", (F.col("level") * F.col("weight")).alias("target")))
+
 
+def _rank(draw: Column, size: Column, odds: Column, length_power: float) -> Column:
+    """Random odds over a document's inclusion odds, brought to the range from 0 to 1.
 
-def _rank(draw: Column, share: Column) -> Column:
-    """Random odds over inclusion odds, brought back to the range from 0 to 1."""
+    ``odds`` are those of a document of one word in its source.
+    """
     u = (draw + 0.5) / float(1 << 53)
-    odds = (u / (1 - u)) / (share / (1 - share))
-    return odds / (1 + odds)
+    ratio = (u / (1 - u)) / (odds * F.pow(F.greatest(size, F.lit(1)).cast("double"), F.lit(length_power)))
+    return ratio / (1 + ratio)
 
 
-def _cuts(narrow: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per source its whole copies, and the largest draw that is taken once more."""
+def _cuts(narrow: DataFrame, totals: DataFrame, length_power: float) -> DataFrame:
+    """Per source its whole copies, the odds of one word, and the last place in rank order that is taken once more."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     totals = totals.withColumn("whole", F.floor(ratio + 1e-12)).withColumn("open", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    partial = totals.where("open >= 0.5").select("of", "open", (F.col("open") / F.col("source_size")).alias("share"))
+    share = F.col("open") / F.col("source_size")
+    totals = totals.withColumn("odds", F.when(F.col("open") >= 0.5, share / (1 - share) / F.pow("mean_size", F.lit(length_power))))
+    partial = totals.where("odds is not null").select("of", "open", "odds")
     ranked = (narrow.where("size > 0").join(partial, narrow["of"].eqNullSafe(partial["of"])).drop(partial["of"])
-              .withColumn("rank", _rank(F.col("draw"), F.col("share"))).withColumn("bin", F.floor(F.col("rank") * BINS)))
+              .withColumn("rank", _rank(F.col("draw"), F.col("size"), F.col("odds"), length_power))
+              .withColumns({"bin": F.floor(F.col("rank") * BINS), "place": F.struct("rank", "draw")}))
     earlier = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    at_cut = (ranked.groupBy("of", "open", "bin").agg(F.sum("size").alias("size"), F.max("draw").alias("top"))
+    at_cut = (ranked.groupBy("of", "open", "bin").agg(F.sum("size").alias("size"), F.max("place").alias("top"))
               .withColumns({"before": F.coalesce(F.sum("size").over(earlier), F.lit(0)), "below": F.max("top").over(earlier)})
               .where(F.col("before") <= F.col("open")).groupBy(F.col("of").alias("cut_of"))
               .agg(F.max(F.struct("bin", "before", "below")).alias("at")).select("cut_of", "at.before", "at.below", F.col("at.bin").alias("cut_bin")))
     near = (ranked.join(at_cut, ranked["of"].eqNullSafe(at_cut.cut_of) & (F.col("bin") == F.col("cut_bin")))
-            .groupBy("of", "open", "before", "rank", "draw").agg(F.sum("size").alias("size")))
-    filled = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("rank", "draw"))
+            .groupBy("of", "open", "before", "place").agg(F.sum("size").alias("size")))
+    filled = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("place"))
     # The document across the cut is taken if that comes nearer to the target.
     last = (near.withColumn("filled", filled).where(2 * (F.col("filled") - F.col("open")) <= F.col("size"))
-            .groupBy(F.col("of").alias("last_of")).agg(F.max("draw").alias("last")))
+            .groupBy(F.col("of").alias("last_of")).agg(F.max("place").alias("last")))
     cut = at_cut.join(last, at_cut.cut_of.eqNullSafe(last.last_of), "left").select("cut_of", F.coalesce("last", "below").alias("cut"))
-    return totals.join(cut, totals["of"].eqNullSafe(cut.cut_of), "left").select("of", "source_size", "target", "whole", F.coalesce("cut", F.lit(-1)).alias("cut"))
+    return totals.join(cut, totals["of"].eqNullSafe(cut.cut_of), "left").select("of", "source_size", "target", "whole", "odds", "cut")

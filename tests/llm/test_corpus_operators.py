@@ -131,16 +131,47 @@ def test_ablation_counts_rules_alone(spark):
     assert {r.rule: (r.n_failed, r.n_failed_alone) for r in quality.ablate(rows, quality.BASE).collect()} == {"too_short": (2, 1), "repeated_passages": (3, 2)}
 
 
-def test_mixture_comes_near_its_targets(spark):
-    rows = [(i, "w " * (i % 7 + 1), f"s{min(i % 10, 4)}", ) for i in range(3000)]
-    got = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    taken, target = Counter(), {}
+def plain_targets(sizes, weights=(5, 2, 1), most=3):
+    """Share all words by weight; what passes a source's limit is shared again among the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full: set = set()
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        target = {s: most * sizes[s] if s in full else left * weight[s] / sum(weight[o] for o in order if o not in full) for s in order}
+        above = {s for s in order if s not in full and target[s] > most * sizes[s]}
+        if not above:
+            return target
+        full |= above
+
+
+def test_mixture_meets_plainly_shared_targets(spark):
+    rows = [(i, "w " * (i % 7 + 1), [None, "s0", "s1", "s2", "s3", "s4"][min(i % 40, 5)]) for i in range(4000)]
+    rows += [(5000, None, "s0"), (5001, "", "empty"), rows[1], rows[1]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixture.mix_sources(docs).collect()
+    sizes, taken, of = Counter(), Counter(), {i: s for i, _, s in rows}
     for r in got:
-        taken[r.source] += r.taken
-        target[r.source] = r.target
-        assert r.taken <= 3 * r.size
-    assert abs(sum(target.values()) - sum(r.size for r in got)) < 1e-6
-    assert all(abs(taken[s] - target[s]) <= 7 for s in target)
+        sizes[of[r.doc_id]] += r["size"]
+        taken[of[r.doc_id]] += r.taken
+    expected = plain_targets(sizes)
+    assert len(got) == len(rows) and all(r.taken in range(0, 3 * r["size"] + 1) and r.source_size == sizes[of[r.doc_id]] for r in got)
+    assert all(abs(r.target - expected[of[r.doc_id]]) < 1e-6 for r in got)
+    assert all(abs(taken[s] - expected[s]) <= 7 for s in expected)
+    again = mixture.mix_sources(docs.repartition(7)).collect()
+    assert Counter((r.doc_id, r.copies) for r in again) == Counter((r.doc_id, r.copies) for r in got)
+
+
+def test_documents_with_higher_odds_are_taken_more_often(spark):
+    rows = [(i, "w " * (100 if i % 2 else 4), "ab"[i % 4 > 1]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for power in (0.0, 0.5):
+        got = mixture.mix_sources(docs, weights=(3, 1), length_power=power).where("source = 'b'").collect()
+        long, short = ([r.copies for r in got if r["size"] == n] for n in (100, 4))
+        assert abs(sum(r.taken for r in got) - got[0].target) <= 50 and max(long + short) == 1
+        # The odds of a text 25 times as long are 5 times those of the short one.
+        odds = [sum(c) / (len(c) - sum(c)) for c in (long, short)]
+        assert 25 ** power * 0.75 < odds[0] / odds[1] < 25 ** power * 1.35
 
 
 def test_nearest_matches_all_products(spark):
