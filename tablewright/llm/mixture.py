@@ -48,8 +48,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     cuts = cuts.withColumnsRenamed({"of": "_of", "whole": "_whole", "odds": "_odds", "cut": "_cut"})
     cuts = F.broadcast(cuts) if few else cuts
     joined = docs.withColumns({"size": size, "_draw": draw}).join(cuts, F.col(source).eqNullSafe(F.col("_of")), "left")
-    place = F.struct(_rank(F.col("_draw"), size, F.col("_odds"), length_power).alias("rank"), F.col("_draw").alias("draw"))
-    copies = F.col("_whole") + F.when((size > 0) & (place <= F.col("_cut")), 1).otherwise(0)
+    place = F.struct(_rank(F.col("_draw"), F.col("size"), F.col("_odds"), length_power).alias("rank"), F.col("_draw").alias("draw"))
+    copies = F.col("_whole") + F.when((F.col("size") > 0) & (place <= F.col("_cut")), 1).otherwise(0)
     return joined.withColumn("copies", copies.cast("int")).select(
         *docs.columns, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
