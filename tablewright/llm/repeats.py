@@ -1,11 +1,12 @@
 """Passages that repeat across a corpus, and the earlier passages that they copy.
 
-A word is removed if a window of words around it also starts earlier. Windows meet
-by hash, 64 bits a window: a block of the corpus holds the windows whose smallest
-inner phrase hashes to it, so copies of a window always come together, whatever
-surrounds them. Windows around a phrase that very many hold are dealt by their own
-hash instead. Windows that continue one earlier passage are then chained to factors,
-as in relative Lempel-Ziv parsing, which tell where a removed passage comes from.
+Documents are parsed as in relative Lempel-Ziv coding: from left to right, into factors
+that copy an earlier passage and words that do not. Factors of enough words are removed.
+
+What a factor may copy is found in blocks of the corpus. A block holds the windows of
+words whose smallest inner phrase hashes to it, so copies of a window always come
+together, whatever surrounds them, and meet by a hash of 64 bits. Windows around a phrase
+that very many hold are dealt by their own hash instead.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
 
     Returns the rows and columns of ``docs`` with ``n_words``, ``n_removed``,
     ``kept_text`` and ``factors`` (``start``, ``n_words``, ``source_id``,
-    ``source_start``; positions count words from 0). Columns of these names are
-    replaced. Kept words are joined by one space, or with ``keep_layout`` followed
+    ``source_start``; positions count words from 0; neighbours may overlap). Columns of
+    these names are replaced. Kept words are joined by one space, or with ``keep_layout`` followed
     by their own white space.
 
     A null text has no words. Rows that repeat an id share their factors and do not
@@ -240,19 +241,37 @@ def _cut(width: int, text: str, keep_layout: bool):
     return cut
 
 
-def _factors(copies: np.ndarray, width: int, total: int) -> tuple[list[dict], np.ndarray]:
-    """Chain the copies that blocks found into the longest factors; also tell which words they cover."""
-    copies = np.sort(copies, order=["start", "windows"])
+def _passages(copies: np.ndarray, width: int, total: int) -> list[tuple[int, int, int, int]]:
+    """Join the copies that blocks found into whole passages: start, end, source and its start, in order of start."""
     copies = copies[copies["start"] + width <= total]
-    edges = np.zeros(total + 1, np.int64)
+    shift = copies["source_start"].astype(np.int64) - copies["start"]
+    order = np.lexsort((copies["start"], shift, copies["source"]))
+    copies, shift = copies[order], shift[order]
     ends = np.minimum(copies["start"] + copies["windows"] + width - 1, total)
-    np.add.at(edges, copies["start"], 1)
-    np.add.at(edges, ends, -1)
-    out: list[dict] = []
-    for start, end, source, source_start in zip(copies["start"].tolist(), ends.tolist(), copies["source"].tolist(), copies["source_start"].tolist()):
-        last = out[-1] if out else None
-        if last and last["source_id"] == source and source_start - start == last["source_start"] - last["start"] and start <= last["start"] + last["n_words"]:
-            last["n_words"] = max(last["n_words"], end - last["start"])
-        else:
-            out.append({"start": start, "n_words": end - start, "source_id": source, "source_start": source_start})
-    return out, np.cumsum(edges[:-1]) > 0
+    joins = np.zeros(len(copies), bool)
+    joins[1:] = (copies["source"][1:] == copies["source"][:-1]) & (shift[1:] == shift[:-1]) & (copies["start"][1:] <= ends[:-1])
+    first = np.flatnonzero(~joins)
+    begun = copies[first]
+    reach = np.maximum.reduceat(ends, first) if len(first) else ends
+    return sorted(zip(begun["start"].tolist(), reach.tolist(), begun["source"].tolist(), begun["source_start"].tolist()))
+
+
+def _factors(copies: np.ndarray, width: int, total: int) -> tuple[list[dict], np.ndarray]:
+    """Parse a document greedily; also tell which of its words the factors cover.
+
+    Each factor is the passage that reaches furthest of those that begin before the last
+    factor's end or right at it, so that passages across a boundary are not missed.
+    """
+    passages, at, i = _passages(copies, width, total), 0, 0
+    out, covered = [], np.zeros(total, bool)
+    while i < len(passages):
+        at, furthest = max(at, passages[i][0]), None
+        while i < len(passages) and passages[i][0] <= at:
+            if passages[i][1] > (furthest[1] if furthest else at):
+                furthest = passages[i]
+            i += 1
+        if furthest:
+            start, at, source, source_start = furthest
+            covered[start:at] = True
+            out.append({"start": start, "n_words": at - start, "source_id": source, "source_start": source_start})
+    return out, covered

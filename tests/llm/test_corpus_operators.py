@@ -97,6 +97,17 @@ def test_removed_passages_match_a_scan_in_order(docs):
     assert all(WORD.findall(laid_out[r.doc_id].kept_text) == r.kept_text.split(" ") for r in got if r.kept_text)
 
 
+def test_documents_are_parsed_into_the_furthest_reaching_passages(spark):
+    def words(a, b):
+        return " ".join(f"w{i}" for i in range(a, b))
+
+    rows = [(0, words(10, 30)), (1, words(0, 60)), (2, "new " + words(0, 60) + " end"), (3, words(50, 90)), (4, words(40, 80))]
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    factors = {i: [tuple(f) for f in r.factors] for i, r in got.items()}
+    assert factors == {0: [], 1: [(10, 20, 0, 0)], 2: [(1, 60, 1, 0)], 3: [], 4: [(0, 20, 1, 40), (10, 30, 3, 0)]}
+    assert [got[i].kept_text for i in (2, 4)] == ["new end", ""]
+
+
 def test_windows_around_a_common_line_are_spread(spark):
     line = "one line that all share"
     rows = [(n, " ".join([f"a{n}x{i}" for i in range(19)] + [line] + [f"b{n}x{i}" for i in range(19)])) for n in range(400)]
