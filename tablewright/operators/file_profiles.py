@@ -7,6 +7,8 @@ rewritten, and merges what is kept. The merged result equals that of a full pass
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tablewright.functions.expressions import is_missing, present
 from tablewright.schema import NUMERICAL, data_fields, role_of
 from tablewright.sources.sinks import latest_version, load_table, save_table
 
-_FILE = ["file", "file_size", "modified"]
+#: What tells a data file from others and from earlier content under its name.
+FILE = ["file", "file_size", "modified"]
 
 
 def _with_file(df: DataFrame) -> DataFrame:
@@ -28,11 +31,29 @@ def _facts(rows: DataFrame, fields) -> DataFrame:
         F.lit(number).alias("column_no"), F.lit(f.name).alias("column_name"), is_missing(f.name, f.dataType).alias("missing"),
         (present(f.name, f.dataType) if role_of(f.dataType) == NUMERICAL else F.lit(None)).cast("double").alias("x"),
     ) for number, f in enumerate(fields)]))
-    return rows.select(*_FILE, cells).groupBy(*_FILE, "column_no", "column_name").agg(
+    return rows.select(*FILE, cells).groupBy(*FILE, "column_no", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("missing").alias("n_missing"), F.count("x").alias("n"), F.avg("x").alias("mean"),
         (F.var_pop("x") * F.count("x")).alias("squares"), F.min("x").alias("least"), F.max("x").alias("greatest"))
 
 
+def refresh_facts(spark: SparkSession, path: str, store: str, facts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``facts`` finds in each data file of the Parquet table at ``path``, kept in ``store``.
+
+    ``facts`` is given the rows of files that came since the last call, with the columns
+    of ``FILE``, and must group by these. Files that are gone or were rewritten are forgotten.
+    """
+    table = spark.read.parquet(path)
+    files = _with_file(table).select(*FILE).distinct()
+    known = load_table(spark, store).join(files, FILE, "left_semi") if latest_version(spark, store) else None
+    new = files if known is None else files.join(known.select(*FILE).distinct(), FILE, "left_anti")
+    paths = [r.file for r in new.select("file").collect()]
+    if paths:
+        found = facts(_with_file(spark.read.schema(table.schema).parquet(*paths)))
+        save_table(found if known is None else known.unionByName(found), store)
+        return load_table(spark, store)
+    return facts(_with_file(table)) if known is None else known
+
+
 def refresh_profile(spark: SparkSession, path: str, store: str, key: str | None = None) -> DataFrame:
     """Profile the Parquet table at ``path``, keeping in ``store`` what later runs need.
 
@@ -41,17 +62,8 @@ def refresh_profile(spark: SparkSession, path: str, store: str, key: str | None
     ``least`` and ``greatest``. NULL and NaN are missing. Columns added later count as
     missing in older files only once these are rewritten.
     """
-    table = spark.read.parquet(path)
-    fields = data_fields(table, key)
-    files = _with_file(table).select(*_FILE).distinct()
-    known = load_table(spark, store).join(files, _FILE, "left_semi") if latest_version(spark, store) else None
-    new = files if known is None else files.join(known.select(*_FILE).distinct(), _FILE, "left_anti")
-    paths = [r.file for r in new.select("file").collect()]
-    if paths:
-        facts = _facts(_with_file(spark.read.schema(table.schema).parquet(*paths)), fields)
-        save_table(facts if known is None else known.unionByName(facts), store)
-        known = load_table(spark, store)
-    return _merged(known) if known is not None else _merged(_facts(_with_file(table), fields))
+    fields = data_fields(spark.read.parquet(path), key)
+    return _merged(refresh_facts(spark, path, store, lambda rows: _facts(rows, fields)))
 
 
 def _merged(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import present, value_text
-from tablewright.operators import binning, charts, columns, duplicates, encode, features, file_profiles, filters, impute, labels, profile, rows, scale, transform, value_dictionary
+from tablewright.operators import binning, charts, columns, duplicates, encode, features, file_positions, file_profiles, filters, impute, labels, profile, rows, scale, transform, value_dictionary
 from tablewright.operators.binning import Range
 from tablewright.operators.fit import numeric_stats
 from tablewright.operators.quantiles import exact_quantiles
@@ -367,6 +367,15 @@ def paginate(spark, data_dir):
     return page.select("index", KEY, "species", "petal_length_cm", "n_rows", "n_pages")
 
 
+def last_page(spark, data_dir):
+    """Store the dataset in row order, and read its last page from the file that holds it."""
+    target = output_path(spark, "browsed_specimens", data_dir)
+    version = save_table(load(spark, data_dir).orderBy(KEY), target)
+    positions = file_positions.refresh_positions(spark, version, f"{target}_positions", KEY)
+    page = file_positions.stored_page(spark, version, positions, KEY, -1)
+    return page.select("index", KEY, "species", "petal_length_cm", "n_rows", "n_pages")
+
+
 def explore_table(spark, data_dir):
     """The table browser: filter, sort, project, slice [0, 200), then the preview."""
     shown = rows.query_table(

@@ -20,6 +20,8 @@ from tablewright.operators.rows import with_position
 from tablewright.schema import col, data_fields
 
 MARKERS = "_versions"
+#: Folders of the versions that this process saved. Only these may be removed later.
+written_versions: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,6 +58,7 @@ def save_table(df: DataFrame, path: str, mode: str = "replace") -> str:
     version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
     df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+    written_versions.add(target)
     fs, marker = _fs(spark, f"{path.rstrip('/')}/{MARKERS}/{version}")
     fs.create(marker, False).close()
     return target

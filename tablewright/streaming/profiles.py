@@ -16,6 +16,7 @@ from tablewright.schema import data_fields
 from tablewright.session import output_path
 from tablewright.sources.sinks import load_table, save_table
 from tablewright.sources.tables import table_path
+from tablewright.sources.versions import retire_versions
 
 
 def missing_counts_stream(rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -47,10 +48,12 @@ def run_to_table(aggregated: DataFrame, checkpoint: str, target: str, available_
     """Run a complete-mode aggregation, publishing each batch's result to ``target``.
 
     With ``available_now`` the query processes everything there is and stops;
-    otherwise it keeps running and the caller owns the returned query.
+    otherwise it keeps running and the caller owns the returned query. Results that were
+    replaced a day ago are removed, so that a long run does not fill the storage.
     """
     def publish(batch: DataFrame, epoch: int) -> None:
         save_table(batch, target, mode="replace")
+        retire_versions(batch.sparkSession, target)
 
     writer = (aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
