@@ -1,10 +1,11 @@
 """Streaming jobs survive stops and restarts without double counting."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
-from tablewright.sources.sinks import load_table
+from tablewright.sources.sinks import load_table, save_table
 from tablewright.streaming import profiles
 
 
@@ -58,7 +59,8 @@ def test_stream_ingest_equals_batch_after_restarts(spark, data_root, tmp_path):
     assert got == want
 
 
-def test_a_late_claim_on_a_stored_name_is_refused(spark, data_root, tmp_path):
+@pytest.mark.parametrize("first_run_dies", [False, True])
+def test_a_late_claim_on_a_stored_name_is_refused(spark, data_root, tmp_path, monkeypatch, first_run_dies):
     from tablewright.plans import uploads
     from tablewright.sources.tables import read_table
 
@@ -71,7 +73,17 @@ def test_a_late_claim_on_a_stored_name_is_refused(spark, data_root, tmp_path):
                                   "upload_id long, user_id long, file_name string, content_type string, content_length long, received_at string, body string"
                                   ).withColumn("received_at", F.to_timestamp_ntz("received_at"))
     out = f"file://{tmp_path}/out"
-    uploads.ingest(spark, files.where("upload_id = 1"), accounts, catalog, out)
+    if first_run_dies:
+        def save_and_die(df, path, *rest):
+            save_table(df, path.replace("write_log", "lost_log"), *rest)
+            if path.endswith("write_log"):
+                raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(uploads, "save_table", save_and_die)
+            uploads.ingest(spark, files.where("upload_id = 1"), accounts, catalog, out)
+    else:
+        uploads.ingest(spark, files.where("upload_id = 1"), accounts, catalog, out)
     for _ in range(2):
         assert [r.upload_id for r in uploads.ingest(spark, files, accounts, catalog, out).collect()] == [1]
         refused = load_table(spark, f"{out}/quarantine").collect()
