@@ -325,25 +325,67 @@ def _blocks(grouped: DataFrame) -> DataFrame:
                     F.expr("own_block = place.block").alias("listed"), "tokens"))
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+def _places(size: int) -> int:
+    """How many places a sketch needs for a set, as a power of two."""
+    return max(6, int(2 * size).bit_length())
+
+
+def _sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:
     """A row of signs per set: whether an even or odd number of its shingles falls on each place.
 
     Two rows differ in no more places than the sets have shingles that only one of them holds.
     """
-    bits = min(12, max(6, int(2 * sum(map(len, sets)) / len(sets)).bit_length()))
     counts = np.zeros((len(sets), 1 << bits), np.float32)
     for row, tokens in zip(counts, sets):
         row += np.bincount((tokens >> np.uint64(20)).astype(np.int64) & ((1 << bits) - 1), minlength=1 << bits) % 2
     return 1 - 2 * counts
 
 
+def _folded(signs: np.ndarray, bits: int) -> np.ndarray:
+    """The same sketches with fewer places."""
+    while signs.shape[1] > 1 << bits:
+        half = signs.shape[1] // 2
+        signs = signs[:, :half] * signs[:, half:]
+    return signs
+
+
+def _near(sets: list[np.ndarray], asking: np.ndarray, listed: np.ndarray, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set that asks, the listed ones that sizes and sketches allow to be similar.
+
+    Sketches have places in proportion to the sets, so that those of large sets tell them
+    apart in a family of mostly small ones. Sets of very different sizes are not compared.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    bits = np.array([_places(size) for size in sizes.tolist()], np.int64)
+    kinds = {k: listed[bits[listed] == k] for k in np.unique(bits[listed]).tolist()}
+    signs = {k: _sketches([sets[j] for j in members.tolist()], k) for k, members in kinds.items()}
+    for k in np.unique(bits[asking]).tolist():
+        alike = asking[bits[asking] == k]
+        for at in range(0, len(alike), ROWS_AT_ONCE):
+            some = alike[at : at + ROWS_AT_ONCE]
+            own, found = _sketches([sets[i] for i in some.tolist()], k), [[] for _ in some]
+            for other, members in kinds.items():
+                few, many = np.minimum.outer(sizes[some], sizes[members]), np.maximum.outer(sizes[some], sizes[members])
+                fits = 100 * few >= threshold * many
+                rows, columns = np.flatnonzero(fits.any(axis=1)), np.flatnonzero(fits.any(axis=0))
+                if not len(rows):
+                    continue
+                places = min(k, other)
+                apart = ((1 << places) - _folded(own[rows], places) @ _folded(signs[other][columns], places).T) / 2
+                within = np.ix_(rows, columns)
+                near = fits[within] & ((100 + threshold) * apart <= (100 - threshold) * (few + many)[within])
+                for row, hits in zip(rows.tolist(), near):
+                    found[row].append(members[columns[hits]])
+            for i, parts in zip(some.tolist(), found):
+                yield i, np.sort(np.concatenate(parts)) if parts else listed[:0]
+
+
 def _search_block(threshold: int):
     def search(block: pa.Table) -> pa.Table:
         ids, labels = (block.column(c).to_pylist() for c in ("doc_id", "label"))
         sizes = block.column("size").to_numpy()
         sets = [np.frombuffer(t, np.uint64) for t in block.column("tokens").to_pylist()]
         asking, listed = (np.flatnonzero(block.column(c).to_numpy()) for c in ("asks", "listed"))
-        signs = _sketches(sets)
         above: dict[int, int] = {}
 
         def top(x: int) -> int:
@@ -352,26 +394,22 @@ def _search_block(threshold: int):
             return x
 
         links = []
-        for at in range(0, len(asking), ROWS_AT_ONCE):
-            some = asking[at : at + ROWS_AT_ONCE]
-            apart = (signs.shape[1] - signs[some] @ signs[listed].T) / 2
-            near = (100 + threshold) * apart <= (100 - threshold) * (sizes[some][:, None] + sizes[listed][None, :])
-            for i, row in zip(some.tolist(), near):
-                candidates = listed[row].tolist()
-                while candidates := [j for j in candidates if top(labels[j]) != top(labels[i])]:
-                    # One of each group that links have joined so far is enough at a time.
-                    turn = list({top(labels[j]): j for j in reversed(candidates)}.values())[:CANDIDATES_AT_ONCE]
-                    lists: dict[int, list[int]] = {}
-                    for j in sorted(turn):
-                        for t in sets[j].tolist():
-                            lists.setdefault(t, []).append(j)
-                    for j, overlap in overlapping(sets[i].tolist(), math.ceil(sizes[i] * threshold / 100), lists):
-                        if 100 * overlap >= threshold * (sizes[i] + sizes[j] - overlap):
-                            links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
-                            a, b = sorted((top(labels[i]), top(labels[j])))
-                            above[b] = a
-                    tried = set(turn)
-                    candidates = [j for j in candidates if j not in tried]
+        for i, near in _near(sets, asking, listed, threshold):
+            candidates = near.tolist()
+            while candidates := [j for j in candidates if top(labels[j]) != top(labels[i])]:
+                # One of each group that links have joined so far is enough at a time.
+                turn = list({top(labels[j]): j for j in reversed(candidates)}.values())[:CANDIDATES_AT_ONCE]
+                lists: dict[int, list[int]] = {}
+                for j in sorted(turn):
+                    for t in sets[j].tolist():
+                        lists.setdefault(t, []).append(j)
+                for j, overlap in overlapping(sets[i].tolist(), math.ceil(sizes[i] * threshold / 100), lists):
+                    if 100 * overlap >= threshold * (sizes[i] + sizes[j] - overlap):
+                        links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                        a, b = sorted((top(labels[i]), top(labels[j])))
+                        above[b] = a
+                tried = set(turn)
+                candidates = [j for j in candidates if j not in tried]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return search
