@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def test_a_shared_template_makes_no_candidates_and_blocks_are_bounded(spark, mon
     assert len(held) == 9 and max(r["size"] for r in held) < 3 * 2000 and sum(r["asks"] for r in held) == 3 * 60
 
 
+def test_sets_of_many_sizes_in_one_family_are_told_apart():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, np.uint64)) for n in [40] * 60 + [300] * 30 + [6000] * 20]
+    sets += [s[len(s) // 20 :] for s in sets[::10]]
+    everyone = np.arange(len(sets))
+    near = {(i, j) for i, found in similarity._near(sets, everyone, everyone, 80) for j in found.tolist() if i != j}
+    alike = {(i, 110 + n) for n, i in enumerate(range(0, 110, 10))}
+    assert near == alike | {(j, i) for i, j in alike}
+
+
 def test_removed_passages_match_a_scan_in_order(docs):
     seen, expected = {}, Counter()
     for doc_id, text, *_ in sorted(corpus(), key=lambda r: r[0]):
