@@ -10,9 +10,12 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from tablewright.sources.sinks import load_table, save_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NAME = "dataset_file_name"
+#: Rows of a dataset in one file, about, and files that one task writes.
+ROWS_PER_PART, FILES_PER_TASK = 1_000_000, 500
 
 
 class DatasetStore:
@@ -55,9 +60,9 @@ class DatasetStore:
         self._stores += 1
         target = f"{self.folder}/tables/{self._stores}"
         named = rows.where(F.col(NAME).isNotNull())
-        numbers = reliable_checkpoint(with_position(named.select(NAME).distinct(), [F.col(NAME)], "tw_table"))
-        # Rebalancing brings a small dataset to one task and splits a large one.
-        named.join(numbers, NAME).drop(NAME).hint("rebalance", F.col("tw_table")).write.partitionBy("tw_table").parquet(target)
+        counts = named.groupBy(NAME).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_PART).cast("int").alias("tw_parts"))
+        numbers = reliable_checkpoint(with_position(counts, [F.col(NAME)], "tw_table"))
+        reliable_checkpoint(dealt_parts(named, numbers).mapInArrow(_write_parts(target), "tw_table long, tw_part int"))
         written = numbers.select(NAME, F.lit(self._stores).alias("version"), F.concat(F.lit(f"{target}/tw_table="), F.col("tw_table")).alias("folder"))
         self.tables = reliable_checkpoint(self.tables.unionByName(written))
 
@@ -101,6 +106,61 @@ class DatasetStore:
             F.col("n_copy").isNotNull().alias("had_copy"), "db_count_after")
 
 
+def dealt_parts(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Deal the rows of many datasets out to tasks by the files they go to, each file's rows in one run.
+
+    ``numbers`` gives each name its table's number and count of files. Small files cost
+    time rather than bytes, so their number counts, too.
+    """
+    files = numbers.agg(F.coalesce(F.sum("tw_parts"), F.lit(0))).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-files // FILES_PER_TASK))
+    # Maps have no hash; the other columns say which file a row goes to, so a task that runs again writes the same.
+    hashed = F.xxhash64(*[F.col(f"`{c}`") for c, kind in rows.dtypes if "map<" not in kind])
+    parts = rows.join(numbers, NAME).withColumn("tw_part", F.pmod(hashed, F.col("tw_parts")).cast("int"))
+    return parts.drop(NAME, "tw_parts").repartition(tasks, "tw_table", "tw_part").sortWithinPartitions("tw_table", "tw_part")
+
+
+def _write_parts(target: str):
+    """Write each run of rows of one table and part as a Parquet file of that table's folder.
+
+    A file gets its name when it is complete, and one that an earlier attempt of the task completed stays.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = arrow_fs(target)
+        done, current, writer, temp = [], None, None, None
+
+        def finish() -> None:
+            writer.close()
+            final = f"{base}/tw_table={current[0]}/part-{current[1]:05d}.parquet"
+            if fs.get_file_info(final).type == pafs.FileType.NotFound:
+                fs.move(temp, final)
+            else:
+                fs.delete_file(temp)
+            done.append(current)
+
+        for batch in batches:
+            table, part = (batch.column(c).to_numpy() for c in ("tw_table", "tw_part"))
+            data = batch.select([c for c in batch.schema.names if c not in ("tw_table", "tw_part")])
+            cuts = [0, *(np.flatnonzero((np.diff(table) != 0) | (np.diff(part) != 0)) + 1).tolist(), len(batch)]
+            for start, end in pairwise(cuts):
+                if start == end:
+                    continue
+                key = int(table[start]), int(part[start])
+                if key != current:
+                    if writer:
+                        finish()
+                    current, folder = key, f"{base}/tw_table={key[0]}"
+                    fs.create_dir(folder, recursive=True)
+                    temp = f"{folder}/.part-{key[1]:05d}.{uuid.uuid4().hex}.tmp"
+                    writer = pq.ParquetWriter(temp, data.schema, filesystem=fs, compression="snappy", store_schema=False)
+                writer.write_batch(data.slice(start, end - start))
+        if writer:
+            finish()
+        yield pa.record_batch({"tw_table": pa.array([t for t, _ in done], pa.int64()), "tw_part": pa.array([p for _, p in done], pa.int32())})
+
+    return write
+
+
 def _remove_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove each folder; one that an earlier attempt of the task removed is passed over."""
     for batch in batches:

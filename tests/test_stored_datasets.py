@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.plans import stored_datasets
 from tablewright.plans.stored_datasets import DatasetStore
 
 CATALOG = [(1, "a_1", False), (2, "a_1", None), (3, "a_1_copy", True), (4, "b_1", False), (5, "a_2_copy", True),
@@ -45,3 +47,18 @@ def test_a_second_request_finds_nothing(spark, store, tmp_path):
     left, accounts = folders(tmp_path), store.accounts().collect()
     assert store.delete(asked).count() == 0
     assert folders(tmp_path) == left and sorted(store.accounts().collect()) == sorted(accounts)
+
+
+def test_many_small_datasets_are_written_by_many_tasks_and_large_ones_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_datasets, "ROWS_PER_PART", 100)
+    store = DatasetStore(spark, f"file://{tmp_path}", *(spark.createDataFrame(r, s) for r, s in (
+        (ACCOUNTS, "id long, db_count int, name string"), (CATALOG, "id long, dataset_file_name string, is_copy boolean"))))
+    tasks, dealt = [], stored_datasets.dealt_parts
+    monkeypatch.setattr(stored_datasets, "dealt_parts", lambda *args: tasks.append(dealt(*args)) or tasks[-1])
+    rows = [(f"small_{i}", i, None) for i in range(200)] + [("large_1", i, {"a": i}) for i in range(1000)]
+    store.store(spark.createDataFrame(rows, "dataset_file_name string, n int, m map<string, int>"))
+    assert tasks[0].select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.n for r in store.read("large_1").collect()) == list(range(1000))
+    assert store.read("small_7").collect() == [(7, None)]
+    files = [len(list(Path(f).glob("part-*"))) for f in folders(tmp_path)]
+    assert len(files) == 201 and max(files) > 5
