@@ -74,3 +74,10 @@ def test_kmeans_over_cells_equals_rounds_over_all_values(spark):
                 break
         got = binning.kmeans_centres(df, "x", k, {"min": x.min().item(), "max": x.max().item(), "var": x.var().item()})
         assert np.allclose(got, centres, rtol=1e-9)
+
+
+def test_cleaning_uploads_sends_no_table_whole_to_every_machine(spark):
+    cells = upload_cells(spark.createDataFrame(BODIES, "upload_id long, user_id long, body string"))
+    types = column_types(cells)
+    for result in (types, typed_cells(cells, types), upload_tables.clean(typed_cells(cells, types))):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
