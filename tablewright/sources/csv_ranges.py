@@ -79,7 +79,9 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         inside = facts[key][inside].ends_inside
     if inside:
         raise ValueError(f"{path} ends within a quoted field")
-    parsed = lines.mapInArrow(_parse(starts, whole=True), _RECORDS).select("record_no", "fields")
+    # Records without quotes come as text: Spark splits them faster than Python could hand over their fields.
+    parsed = lines.mapInArrow(_parse(starts, whole=True), _RECORDS).select(
+        "record_no", F.coalesce("fields", F.split("piece", ",", -1)).alias("fields"))
     if not any(s.inside for s in starts.values()):
         return parsed
     pieces = lines.mapInArrow(_parse(starts, whole=False), _RECORDS).groupBy("record_no").agg(
@@ -140,7 +142,7 @@ def _parse(starts: dict[tuple, Start], whole: bool):
                 if crossed:
                     yield number - 1, None, place, record
                 elif whole:
-                    yield number - 1, _fields(record), None, None
+                    yield (number - 1, _fields(record), None, None) if '"' in record else (number - 1, None, None, record.removesuffix("\r"))
                 held, crossed = [], False
         if held:
             yield number - 1, None, place, "\n".join(held)
@@ -148,7 +150,7 @@ def _parse(starts: dict[tuple, Start], whole: bool):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row in records(batches):
-            if (row[1] is not None) == whole:
+            if (row[2] is None) == whole:
                 rows.append(row)
             if len(rows) >= RECORDS_PER_BATCH:
                 yield _batch(rows)
