@@ -4,15 +4,15 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Every link is found, and no pair is made of documents that links
 already join, so groups of copies cost in proportion to their members.
 
-1. With all shingles in one order, by hash, two sets that link share several of the
-   first ones of each. Only these go to inverted lists, packed and dealt by hash. A
-   list with one document cannot support a link. The others report back, so a document
-   knows which of its first shingles anyone shares, and how rare each is. The most
-   frequent shingles come last in the order, are found beforehand and known everywhere,
-   so that no list grows with a phrase that every document holds.
-2. Documents with too few shared shingles are done. The others must meet a partner in
-   the rarest of them: these tie documents into small families of candidates, whose
-   whole sets are read from the texts again.
+1. Two sets that link differ in few shingles. Each set is dealt by hash into more heaps
+   than that, so some heaps of both hold the same shingles. A hash of each heap goes to
+   inverted lists, packed and dealt by hash; the poorest heaps can stay at home. Heaps
+   count as poor when they hold little besides the most frequent shingles, which are
+   found beforehand and known everywhere, so that no list grows with a phrase that
+   every document holds.
+2. Documents that meet in a list form families of candidates, whose whole sets are read
+   from the texts again. Texts seldom agree in a whole heap by chance, as they do in
+   single shingles, so families stay small however many documents there are.
 3. Within a family, sketches of the sets bound how much two of them can share, many
    pairs at a time. What remains is searched by DivideSkip: a set's short inverted lists
    are merged by a heap, and candidates that appear there often enough are looked up in
@@ -26,6 +26,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -45,11 +46,12 @@ FREQUENT_IN_CHUNK = 16
 BLOCK_SHINGLES = 2_000_000
 #: Documents of families are marked in a table of so many places, known to all tasks.
 MARKS = 1 << 23
-#: Keys that leave a task together, sets compared with a block at once, and candidates searched together.
-KEYS_PER_BATCH, ROWS_AT_ONCE, CANDIDATES_AT_ONCE = 1 << 18, 256, 32
-_POSTINGS = "part int, tokens binary, members binary, counts binary, doc_id long, size long, print binary"
-_REPLIES = "part int, tokens binary, members binary, counts binary, weights binary, doc_id long, size long, print binary"
-_SHARED = "doc_id long, size long, print binary, tokens binary, weights binary"
+#: Meetings that leave a task together, sets compared with a block at once, and candidates searched together.
+MEETINGS_PER_BATCH, ROWS_AT_ONCE, CANDIDATES_AT_ONCE = 1 << 18, 256, 32
+#: Thresholds, in per cent, from which heaps hold several shingles each.
+LEAST_FOR_HEAPS = 75
+_POSTINGS = "part int, heaps binary, members binary, counts binary, doc_id long, size long, print binary"
+_MEETINGS = "doc_id long, size long, print binary, hub long"
 
 
 def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -65,21 +67,21 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80, text
     are ignored, and an empty table gives an empty result.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    frequent = _frequent_shingles(source, width)
     parts = partition_count(docs)
-    lists = source.mapInArrow(_deal(width, threshold, parts, *frequent), _POSTINGS).repartitionById(parts, F.col("part"))
-    replies = lists.mapInArrow(_report_shared(parts), _REPLIES).repartitionById(parts, F.col("part"))
-    shared = reliable_checkpoint(replies.mapInArrow(_collect_shared(threshold), _SHARED))
+    lists = source.mapInArrow(_deal(width, threshold, parts, _frequent_shingles(source, width)), _POSTINGS)
+    met = reliable_checkpoint(lists.repartitionById(parts, F.col("part")).mapInArrow(_meet, _MEETINGS))
 
     # Equal sets are one member from here on, named by their smallest document.
-    sets = shared.where("size > 0").groupBy("size", "print").agg(F.min("doc_id").alias("first_id"))
-    members = shared.where("tokens is not null").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    families = reliable_checkpoint(_families(members, threshold))
+    cards = met.where("hub is null")
+    sets = cards.where("size > 0").groupBy("size", "print").agg(F.min("doc_id").alias("first_id"))
+    meetings = met.where("hub is not null").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    families = reliable_checkpoint(connected_components(meetings.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+                                   .withColumnsRenamed({"node": "doc_id", "component": "family"}))
     grouped = reliable_checkpoint(_whole_sets(source, families, width).join(families, "doc_id"))
     found = connected_components(_links(grouped, threshold))
     labelled = sets.join(found, sets.first_id == found.node, "left").select(
         F.col("size").alias("set_size"), F.col("print").alias("set_print"), F.coalesce("component", "first_id").alias("label"))
-    return shared.select("doc_id", "size", "print").join(
+    return cards.select("doc_id", "size", "print").join(
         labelled, (F.col("size") == F.col("set_size")) & (F.col("print") == F.col("set_print")), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("label", "doc_id").alias("component_id"))
 
@@ -102,13 +104,59 @@ def _slack(size, threshold: int):
     return size * (100 - threshold) // 100
 
 
-def _shared_first(size: int, threshold: int) -> int:
-    """How many shingles a set shares with any partner among the first ``2 * slack + 1`` of each."""
-    return 1 + _slack(-(-size * threshold // 100), threshold)
+@lru_cache(maxsize=8)
+def _size_classes(largest: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least size of each class, and in how many shingles a set of that class can differ from a larger partner.
+
+    Partners are in the same class or in neighbouring ones.
+    """
+    starts = [1]
+    while starts[-1] <= largest:
+        starts.append(starts[-1] * 100 // threshold + 1)
+    partner = (np.array(starts[1:]) - 1) * 100 // threshold
+    return np.array(starts[:-1]), (np.array(starts[1:]) - 1 + partner) * (100 - threshold) // (100 + threshold)
 
 
-def _frequent_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that most documents share, at most FREQUENT_SHINGLES, in ascending order, and their counts."""
+def heap_hashes(tokens: np.ndarray, known: np.ndarray, sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of which two sets that link have one in common at least, and the set of each.
+
+    ``tokens`` has the sets end to end, ``known`` says which shingles are frequent. Sets that can
+    differ in ``d`` shingles are dealt into ``d + 1 + e`` heaps. At least ``1 + e`` of them agree,
+    so the richest of these is not among the ``e`` poorest of either set, which are left out.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    if threshold < LEAST_FOR_HEAPS:
+        # Heaps would be empty. In one order, with frequent shingles last, the first ones of both sets meet.
+        order = np.lexsort((known, owner))
+        order = order[np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= _slack(sizes, threshold)[owner]]
+        return mix(tokens[order]), owner[order]
+    starts, differ = _size_classes(1 << int(sizes.max(initial=1)).bit_length(), threshold)
+    own_class = np.searchsorted(starts, sizes, side="right") - 1
+    scattered = mix(tokens ^ np.uint64(_WINDOW_BASE))
+    found = []
+    # A set meets larger partners in the heaps of its own class, and smaller ones also in those of the class below.
+    for level in (own_class, own_class - 1):
+        sent = np.where(level >= 0, differ[level] + 1, 0) * (sizes > 0)
+        heaps = sent + sent // 2
+        first = np.cumsum(heaps) - heaps
+        dealt = heaps[owner] > 0
+        values, own = scattered[dealt], owner[dealt]
+        heap = first[own] + ((values >> np.uint64(32)) * heaps[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        n = int(heaps.sum())
+        # Sums of 32-bit halves are exact in floating point.
+        content = mix(values)
+        low, high = (np.bincount(heap, half.astype(np.float64), n).astype(np.uint64) for half in (content & np.uint64(0xFFFFFFFF), content >> np.uint64(32)))
+        worth = np.minimum(np.bincount(heap[~known[dealt]], minlength=n), 255) * 256 + np.minimum(np.bincount(heap, minlength=n), 255)
+        holder = np.repeat(np.arange(len(sizes)), heaps)
+        place = np.arange(n) - first[holder]
+        hashes = mix(low + (high << np.uint64(32)) + mix((level[holder] << 32 | place).astype(np.uint64)))
+        order = np.lexsort(((65535 - worth).astype(np.uint16), holder))[place < sent[holder]]
+        found.append((hashes[order], holder[order]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _frequent_shingles(source: DataFrame, width: int) -> np.ndarray:
+    """The shingles that most documents share, at most FREQUENT_SHINGLES, in ascending order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -118,161 +166,79 @@ def _frequent_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.nd
 
     top = (source.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES).toPandas())
-    tokens = top["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], top["n"].to_numpy(np.int64)[order]
+    return np.sort(top["token"].to_numpy(np.int64).view(np.uint64))
 
 
-def _deal(width: int, threshold: int, parts: int, frequent: np.ndarray, counts: np.ndarray):
-    """Send each document's first shingles to the inverted lists of their partition, and its own card along."""
-    weight = np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
+def _deal(width: int, threshold: int, parts: int, frequent: np.ndarray):
+    """Send the hashes of each document's heaps to the inverted lists of their partition, and its own card to another."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)
             sets = shingle_sets(chunk, width)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            known = np.zeros(len(tokens), bool)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                known = frequent[at] == tokens
-            else:
-                at = np.zeros(len(tokens), np.int64)
-            # In the common order, frequent shingles are last; sets are in the order of hashes already.
-            order = np.lexsort((known, owner))
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            order = order[place <= 2 * _slack(sizes, threshold)[owner]]
-            tokens, owner, known, at = tokens[order], owner[order], known[order], at[order]
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[known], minlength=len(sets)))])
-            card_tokens = binary_column(tokens[known], bounds)
-            card_weights = binary_column(weight[at[known]] if known.any() else weight[:0], bounds)
             prints = [np.array([s.sum(), mix(s).sum()], np.uint64).tobytes() for s in sets]
-            yield _batch(part=_home(ids, parts), tokens=card_tokens, counts=card_weights, doc_id=ids, size=sizes, print=prints)
+            sizes, tokens = np.array([len(s) for s in sets], np.int64), np.concatenate(sets)
+            yield _batch(part=partition_of(mix(ids.astype(np.uint64)), parts).astype(np.int32), doc_id=ids, size=sizes, print=prints)
 
-            tokens, owner = tokens[~known], owner[~known]
-            # The first shingles have small hashes, so another hash deals them out.
-            part = partition_of(mix(tokens), parts)
-            order = np.argsort(part, kind="stable")
+            known = np.zeros(len(tokens), bool)
+            if len(frequent):
+                known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+            heaps, owner = heap_hashes(tokens, known, sizes, threshold)
+            part = partition_of(heaps, parts)
+            order = np.lexsort((owner, part))
             cuts = group_bounds(part[order])
             rows = []
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 own = owner[order[a:b]]
                 runs = group_bounds(own)
-                rows.append((narrow(tokens[order[a:b]], 6), ids[own[runs[:-1]]].tobytes(), np.diff(runs).astype(np.uint32).tobytes()))
+                rows.append((narrow(heaps[order[a:b]], 6), ids[own[runs[:-1]]].tobytes(), np.diff(runs).astype(np.uint32).tobytes()))
             if rows:
                 packed, members, lengths = zip(*rows)
-                yield _batch(part=part[order[cuts[:-1]]].astype(np.int32), tokens=list(packed), members=list(members), counts=list(lengths))
+                yield _batch(part=part[order[cuts[:-1]]].astype(np.int32), heaps=list(packed), members=list(members), counts=list(lengths))
 
     return deal
 
 
-def _home(ids: np.ndarray, parts: int) -> np.ndarray:
-    """The partition where what is found about a document meets."""
-    return partition_of(mix(ids.astype(np.uint64)), parts).astype(np.int32)
+def _batch(**columns) -> pa.RecordBatch:
+    """A batch of the dealt rows; null where nothing is given."""
+    schema = pa.schema([("part", pa.int32()), ("heaps", pa.binary()), ("members", pa.binary()), ("counts", pa.binary()),
+                        ("doc_id", pa.int64()), ("size", pa.int64()), ("print", pa.binary())])
+    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(columns["part"]), f.type) for f in schema], schema=schema)
 
 
-def _batch(weighed: bool = False, **columns) -> pa.RecordBatch:
-    """A batch of the dealt rows or, with weights, of the replies; null where nothing is given."""
-    schema = pa.schema([("part", pa.int32()), ("tokens", pa.binary()), ("members", pa.binary()), ("counts", pa.binary()),
-                        *[("weights", pa.binary())] * weighed, ("doc_id", pa.int64()), ("size", pa.int64()), ("print", pa.binary())])
-    n = len(columns["part"])
-    return pa.record_batch([pa.nulls(n, f.type) if f.name not in columns else
-                            columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type) for f in schema], schema=schema)
-
-
-def _report_shared(parts: int):
-    """Tell documents which of their shingles lie in lists of two or more, and the lists' lengths; pass on their cards."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, members = [], []
-        for batch in batches:
-            cards = batch.filter(batch.column("doc_id").is_valid())
-            if len(cards):
-                yield _batch(True, part=_home(cards.column("doc_id").to_numpy(), parts), weights=cards.column("counts"),
-                             **{c: cards.column(c) for c in ("tokens", "doc_id", "size", "print")})
-            lists = batch.filter(batch.column("doc_id").is_null())
-            for part, packed, ids, counts in zip(*(lists.column(c).to_pylist() for c in ("part", "tokens", "members", "counts"))):
-                tokens.append(widen(packed, 6) | np.uint64(part << 48))
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A card per document, and who shares a list: each member with the smallest one, its hub."""
+    cards: dict[int, tuple] = {}
+    heaps, members = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for part, packed, ids, counts, doc_id, size, mark in zip(*(c.to_pylist() for c in batch.columns)):
+            if doc_id is None:
+                heaps.append(widen(packed, 6) | np.uint64(part << 48))
                 members.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)))
-        if not tokens:
-            return
-        token, member = np.concatenate(tokens), np.concatenate(members)
-        tokens.clear(), members.clear()
-        order = np.argsort(token)
-        cuts = group_bounds(token[order])
-        length = np.repeat(np.diff(cuts), np.diff(cuts))
-        order, length = order[length > 1], length[length > 1].astype(np.uint32)
-        token, member, home = token[order], member[order], _home(member[order], parts)
-        order = np.lexsort((member, home))
-        token, member, home, length = token[order], member[order], home[order], length[order]
-        cuts = group_bounds(home)
-        rows = []
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            runs = group_bounds(member[a:b])
-            rows.append((token[a:b].tobytes(), member[a:b][runs[:-1]].tobytes(), np.diff(runs).astype(np.uint32).tobytes(), length[a:b].tobytes()))
-        if rows:
-            yield _batch(True, part=home[cuts[:-1]], **dict(zip(("tokens", "members", "counts", "weights"), map(list, zip(*rows)))))
-
-    return report
-
-
-def _collect_shared(threshold: int):
-    """A row per document; those with enough shared ones among their first shingles to have a partner keep these, with their weights."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cards: dict[int, tuple] = {}
-        tokens, members, weights = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        for batch in batches:
-            for packed, ids, counts, weight, doc_id, size, mark in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                if doc_id is None:
-                    tokens.append(np.frombuffer(packed, np.uint64))
-                    members.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)))
-                    weights.append(np.frombuffer(weight, np.uint32))
-                else:
-                    cards[doc_id] = max(cards.get(doc_id, (-1,)), (size, mark, packed, weight))
-        member = np.concatenate(members)
-        order = np.argsort(member, kind="stable")
-        member, token, weight = member[order], np.concatenate(tokens)[order], np.concatenate(weights)[order]
-        ids = np.array(sorted(cards), np.int64)
-        starts, ends = np.searchsorted(member, ids), np.searchsorted(member, ids, side="right")
-        rows = []
-        for doc_id, a, b in zip(ids.tolist(), starts.tolist(), ends.tolist()):
-            size, mark, packed, known = cards[doc_id]
-            enough = size > 0 and b - a + len(packed) // 8 >= _shared_first(size, threshold)
-            rows.append((doc_id, size, mark, *((packed + token[a:b].tobytes(), known + weight[a:b].tobytes()) if enough else (None, None))))
-        for at in range(0, len(rows), 10_000):
-            columns = zip(*rows[at : at + 10_000])
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "size", "print", "tokens", "weights"])
-
-    return collect
-
-
-def _families(members: DataFrame, threshold: int) -> DataFrame:
-    """Group members that may have a partner: ``(doc_id, family)``, the latter being the smallest id of the group.
-
-    A member shares some of its first shingles with any partner, so they meet in the rarest ones that it can miss.
-    """
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, keys, held = [], [], 0
-        for batch in batches:
-            for doc_id, size, tokens, weights in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "size", "tokens", "weights"))):
-                token, weight = np.frombuffer(tokens, np.uint64), np.frombuffer(weights, np.uint32)
-                keys.append(token[np.lexsort((token, weight))][: len(token) - _shared_first(size, threshold) + 1])
-                ids.append(np.full(len(keys[-1]), doc_id))
-                held += len(keys[-1])
-                if held >= KEYS_PER_BATCH:
-                    yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids)})
-                    ids, keys, held = [], [], 0
-        if held:
-            yield pa.record_batch({"token": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids)})
-
-    keys = reliable_checkpoint(members.select("doc_id", "size", "tokens", "weights").mapInArrow(rarest, "token long, doc_id long"))
-    hubs = keys.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("token", "hub")
-    families = connected_components(keys.join(hubs, "token").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    return families.withColumnsRenamed({"node": "doc_id", "component": "family"})
+            else:
+                cards[doc_id] = max(cards.get(doc_id, (-1,)), (size, mark))
+    heap, member = np.concatenate(heaps), np.concatenate(members)
+    heaps.clear(), members.clear()
+    order = np.argsort(heap)
+    cuts = group_bounds(heap[order])
+    lengths = np.diff(cuts)
+    order = order[np.repeat(lengths > 1, lengths)]
+    lengths, member = lengths[lengths > 1], member[order]
+    hub = np.repeat(np.minimum.reduceat(member, np.cumsum(lengths) - lengths), lengths) if len(member) else member
+    member, hub = member[member != hub], hub[member != hub]
+    order = np.lexsort((hub, member))
+    member, hub = member[order], hub[order]
+    new = np.ones(len(member), bool)
+    new[1:] = (member[1:] != member[:-1]) | (hub[1:] != hub[:-1])
+    member, hub = member[new], hub[new]
+    names = ["doc_id", "size", "print", "hub"]
+    for at in range(0, len(member), MEETINGS_PER_BATCH):
+        some = slice(at, at + MEETINGS_PER_BATCH)
+        n = len(member[some])
+        yield pa.record_batch([pa.array(member[some]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(hub[some])], names=names)
+    if cards:
+        sizes, prints = zip(*cards.values())
+        yield pa.record_batch([pa.array(list(cards), pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.nulls(len(cards), pa.int64())], names=names)
 
 
 def _whole_sets(source: DataFrame, families: DataFrame, width: int) -> DataFrame:

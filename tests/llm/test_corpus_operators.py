@@ -82,6 +82,32 @@ def test_a_shared_template_makes_no_candidates_and_blocks_are_bounded(spark, mon
     assert len(held) == 9 and max(r["size"] for r in held) < 3 * 2000 and sum(r["asks"] for r in held) == 3 * 60
 
 
+def test_words_shared_with_many_different_texts_make_no_family(spark, monkeypatch):
+    dealt, blocks = [], similarity._blocks
+    monkeypatch.setattr(similarity, "_blocks", lambda grouped: dealt.append(blocks(grouped)) or dealt[-1])
+    # Each word is in two texts, but hardly any two texts share more than one or two words.
+    words = [f"w{i}" for i in range(10_000)] * 2
+    random.Random(3).shuffle(words)
+    texts = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
+    texts.append(texts[7].replace(words[700], "other", 1))
+    got = similarity.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(200)} | {200: 7}
+    assert {r.doc_id for d in dealt for r in d.select("doc_id").collect()} == {7, 200}
+
+
+@pytest.mark.parametrize("threshold", [50, 75, 80, 85, 99, 100])
+def test_sets_at_the_threshold_have_a_heap_in_common(threshold):
+    rng = np.random.default_rng(threshold)
+    for size in [*range(1, 60), 200, 999]:
+        for lost in {0, size * (100 - threshold) // 200, size * (100 - threshold) // 100}:
+            a = rng.integers(0, 1 << 63, size, np.uint64)
+            added = (100 * (size - lost) - threshold * size) // threshold
+            b = np.concatenate([a[lost:], rng.integers(0, 1 << 63, added, np.uint64)])
+            tokens = np.concatenate([np.sort(a), np.sort(b)])
+            heaps, owner = similarity.heap_hashes(tokens, tokens % np.uint64(3) == 0, np.array([len(a), len(b)]), threshold)
+            assert np.intersect1d(heaps[owner == 0], heaps[owner == 1]).size
+
+
 def test_sets_of_many_sizes_in_one_family_are_told_apart():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 1 << 63, n, np.uint64)) for n in [40] * 60 + [300] * 30 + [6000] * 20]
